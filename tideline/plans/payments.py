@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import times
+from tideline.functions.parse import as_decimal, is_integer_text
+from tideline.functions.text import split_fields
 from tideline.operators import sequence, windows
 from tideline.session import new_run_dir
 from tideline.sources import files
@@ -220,6 +222,46 @@ def payment_day_bounds(spark: SparkSession, folder: str, zone: str = "Asia/Shang
     return df.select("transaction_id", "event_time", start.alias("day_start"), end.alias("day_end"))
 
 
+def parse_transaction_lines(lines: DataFrame, line: str = "value") -> DataFrame:
+    """Type seven-field transaction lines ``id,eventTime,payee,beneficiary,type,amount,ingestionMillis``.
+
+    The event time is UTC ``yyyy-MM-dd HH:mm:ss``; a type other than CSH or CRD becomes null and
+    empty numeric fields become null. Lines that do not parse keep ``ok`` false and null fields.
+    """
+    f = split_fields(F.col(line), ",")
+    d = lines.select(f.alias("_f"))
+
+    def fld(i: int) -> Column:
+        return F.get(F.col("_f"), i)
+
+    def num(i: int, ok_when_empty: bool = True) -> tuple[Column, Column]:
+        c = fld(i)
+        value = F.when(is_integer_text(c), c.try_cast("long"))
+        return value, (c == "") | value.isNotNull()
+
+    tid, tid_ok = num(0)
+    payee, payee_ok = num(2)
+    ben, ben_ok = num(3)
+    ing, ing_ok = num(6)
+    et_txt = fld(1)
+    et = F.when(et_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+                times.instant_of(et_txt.try_cast("timestamp_ntz"), "UTC"))
+    amt_txt = fld(5)
+    amt = as_decimal(amt_txt, 18, 2)
+    ok = (F.coalesce(F.size("_f") == 7, F.lit(False)) & tid_ok & payee_ok & ben_ok & ing_ok
+          & ((et_txt == "") | et.isNotNull()) & ((amt_txt == "") | amt.isNotNull()))
+    d = d.withColumn("ok", F.coalesce(ok, F.lit(False)))
+
+    def typed(c: Column) -> Column:
+        return F.when(F.col("ok"), c)
+
+    ptype = F.when(fld(4).isin("CSH", "CRD"), fld(4))
+    return d.select(typed(tid).alias("transaction_id"), typed(et).alias("event_time"),
+                    typed(payee).alias("payee_id"), typed(ben).alias("beneficiary_id"),
+                    typed(ptype).alias("payment_type"), typed(amt).alias("payment_amount"),
+                    typed(F.timestamp_millis(ing)).alias("ingestion_time"), "ok")
+
+
 KEYED_MEAN_OF_THREE_SQL = """
 WITH v AS (
   SELECT payee_id, CAST(payment_amount * 100 AS BIGINT) AS c,

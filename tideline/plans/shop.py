@@ -115,12 +115,9 @@ def sequence_runs(df: DataFrame, keys: list[str], order, bucket, is_marker, valu
                          text.alias("text"))
 
 
-def behavior_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the click log as headerless CSV files and read them back by the positional schema."""
-    df = read_table(spark, folder, "user_behavior", ["user_id", "item_id", "category_id", "behavior", "ts"])
-    target = new_run_dir(spark, "behavior-csv")
-    files.csv_sink(df, target)
-    return files.csv_scan(spark, target, BEHAVIOR_CSV_SCHEMA, header=False)
+def read_behavior_csv(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """The click log from headerless CSV files, by the declared positional schema (never inferred)."""
+    return files.csv_scan(spark, path, BEHAVIOR_CSV_SCHEMA, header=False, streaming=streaming)
 
 
 PV_MIN_EPOCH_S = 946684800

@@ -8,30 +8,35 @@ from pyspark.sql import types as T
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = False, sep: str = ",",
-             streaming: bool = False) -> DataFrame:
+             streaming: bool = False, quoted: bool = False) -> DataFrame:
     """Read delimited files by position into ``schema``; never infers types.
 
-    Empty fields read as null. No quoting or escaping is applied, as the producers write none.
+    Empty fields read as null and white space is kept. Without ``quoted`` no quoting is
+    applied, as plain log producers write none.
     """
     reader = spark.readStream if streaming else spark.read
-    return (reader.schema(schema)
-            .option("header", str(header).lower())
-            .option("sep", sep)
-            .option("quote", "\u0000")
-            .option("mode", "PERMISSIVE")
-            .option("enforceSchema", "true")
-            .csv(path))
-
-
-def csv_sink(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
-    """Write ``df`` as delimited text; null is written as an empty field."""
-    (df.write.mode("errorifexists")
-     .option("header", str(header).lower())
-     .option("sep", sep)
-     .option("quote", "\u0000")
-     .option("nullValue", "")
-     .option("emptyValue", "")
-     .csv(path))
+    reader = (reader.schema(schema)
+              .option("header", str(header).lower())
+              .option("sep", sep)
+              .option("mode", "PERMISSIVE")
+              .option("enforceSchema", "true")
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
+    if not quoted:
+        reader = reader.option("quote", "\u0000")
+    return reader.csv(path)
+
+
+def csv_sink(df: DataFrame, path: str, header: bool = False, sep: str = ",", quoted: bool = False) -> None:
+    """Write ``df`` as delimited text; null is written as an empty field, white space is kept."""
+    writer = (df.write.mode("errorifexists")
+              .option("header", str(header).lower())
+              .option("sep", sep)
+              .option("nullValue", "")
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false"))
+    writer = writer.option("emptyValue", '""') if quoted else writer.option("quote", "\u0000").option("emptyValue", "")
+    writer.csv(path)
 
 
 def text_scan(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

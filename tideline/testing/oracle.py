@@ -31,6 +31,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v else None
