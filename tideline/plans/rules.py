@@ -450,8 +450,8 @@ def payee_count_with_reset(spark: SparkSession, folder: str, minutes: int = 60,
 PAYEE_TRAILING_AGGREGATES_SQL = """
 WITH r AS (
   SELECT *, CAST(payment_amount * 100 AS BIGINT) AS cents,
-         row_number() OVER (ORDER BY ingestion_time, transaction_id, event_time, payment_amount,
-                                     beneficiary_id, payment_type) AS rn
+         row_number() OVER (ORDER BY ingestion_time, transaction_id, event_time,
+                                     payment_amount NULLS LAST) AS rn
   FROM payments),
 f AS (
   SELECT q.rn, any_value(q.transaction_id) AS transaction_id, any_value(q.ingestion_time) AS ingestion_time,
