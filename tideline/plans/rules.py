@@ -198,15 +198,23 @@ def _in_span(ts: Column, start: Column, end: Column) -> Column:
 
 
 def grouping_key(keys: Column) -> Column:
-    """``{name=value;...}`` of the payment columns named in ``keys``; null prints as ``null``."""
+    """``{name=value;...}`` of the payment columns named in ``keys``; null prints as ``null``.
+
+    Each name is turned into text only when a rule names it.
+    """
     def text(c: str) -> Column:
         if c in ("event_time", "ingestion_time"):
             return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                                     F.col(c).cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss.SSS")
         return F.col(c).cast("string")
 
-    values = F.create_map(*[x for c in PAYMENT_COLUMNS for x in (F.lit(c), text(c))])
-    pairs = F.transform(keys, lambda k: F.concat(k, F.lit("="), F.coalesce(F.element_at(values, k), F.lit("null"))))
+    def value(k: Column) -> Column:
+        expr = F.lit(None).cast("string")
+        for c in reversed(PAYMENT_COLUMNS):
+            expr = F.when(k == c, text(c)).otherwise(expr)
+        return F.coalesce(expr, F.lit("null"))
+
+    pairs = F.transform(keys, lambda k: F.concat(k, F.lit("="), value(k)))
     return F.concat(F.lit("{"), F.array_join(pairs, ";"), F.lit("}"))
 
 
