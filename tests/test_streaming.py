@@ -86,3 +86,15 @@ def test_loan_stream_equals_batch(spark, folder, tmp_path):
     jobs.run_to_end(q)
     got = table.read().select(*loans.MERGED_SCHEMA.fieldNames())
     assert rows(got) == rows(loans.loan_merge(spark, folder))
+
+
+def test_hot_items_stream_matches_sql(spark, folder, tmp_path):
+    from tideline.testing.oracle import compare
+
+    table = KeyedTable(spark, str(tmp_path / "t"), jobs.HOT_KEYS, jobs.HOT_STATE_SCHEMA)
+    ck = str(tmp_path / "ck")
+    stream_twice(spark, folder, "user_behavior", str(tmp_path), lambda s: jobs.hot_items_stream(s, table, ck))
+    jobs.close_hot_items(table)
+    got = table.read().where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
+    ok, msg = compare(got, folder, shop.HOT_ITEMS_STREAM_SQL)
+    assert ok, msg

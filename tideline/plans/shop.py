@@ -247,3 +247,17 @@ g AS (
     AND TRY_CAST(p[5] AS BIGINT) BETWEEN 946684800 AND 4102444799)
 SELECT (ts // 10 + 1) * 10000 AS time, user_id, count(*) AS pv_count FROM g GROUP BY 1, 2
 """
+
+HOT_ITEMS_STREAM_SQL = """
+WITH w AS (
+  SELECT *, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM user_behavior),
+c AS (
+  SELECT to_timestamp((ts // 300 + i) * 300) AS window_end, item_id, count(*) AS view_count
+  FROM w, range(1, 13) g(i)
+  WHERE behavior = 'pv' AND (wm IS NULL OR (ts // 300 + i) * 300 > wm)
+  GROUP BY 1, 2)
+SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id) AS rank,
+       item_id, view_count
+FROM c QUALIFY rank <= 3
+"""

@@ -68,6 +68,16 @@ def order_city_detail_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select(*orders.DETAIL_COLUMNS)
 
 
+def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot items over the click log read as a stream; windows still open at the end are closed."""
+    run = new_run_dir(spark, "hot-items-stream")
+    table = KeyedTable(spark, f"{run}/table", jobs.HOT_KEYS, jobs.HOT_STATE_SCHEMA)
+    q = jobs.hot_items_stream(read_table_stream(spark, folder, "user_behavior"), table, f"{run}/checkpoint")
+    jobs.run_to_end(q)
+    jobs.close_hot_items(table)
+    return table.read().where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
+
+
 def word_count_stream_over(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Drain a stream of (text, event_time) messages into a keyed word-count table and return it."""
     run = new_run_dir(spark, "word-count-stream")
@@ -77,5 +87,3 @@ def word_count_stream_over(spark: SparkSession, messages: DataFrame) -> DataFram
     jobs.run_to_end(q)
     return table.read()
 
-
-__all__ = ["F"]

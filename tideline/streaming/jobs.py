@@ -286,3 +286,85 @@ def order_city_detail_stream(feed: DataFrame, load_cities: Callable[[], DataFram
 __all__ = ["run_to_end", "word_count_stream", "user_pv_windows_stream", "threshold_alerts_stream",
            "split_on_marker_stream", "loan_merge_stream", "sales_daily_report_stream", "order_city_detail_stream",
            "changelog"]
+
+
+# -- sliding top-N with an ascending watermark ---------------------------------------------------------
+
+HOT_STATE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("item_id", T.LongType()),
+    T.StructField("rank", T.LongType()),
+    T.StructField("view_count", T.LongType()),
+])
+HOT_KEYS = ["kind", "window_end", "item_id"]
+
+
+def _hot_items_step(table: KeyedTable, batch_id: int, batch: DataFrame | None, size_s: int, slide_s: int, n: int,
+                    flush: bool = False) -> None:
+    """Apply one micro-batch of click-log lines to the hot-items state table (or close every window)."""
+    from tideline.operators import sequence, windows
+
+    last = table.last_batch()
+    if last is not None and batch_id <= last:
+        return
+    spark = table.spark
+    state = table.read()
+    prog_row = state.where(F.col("kind") == "progress").select("view_count").collect()
+    seen_max = prog_row[0][0] if prog_row else None
+    counts = state.where(F.col("kind") == "count").select("window_end", "item_id", "view_count")
+    spans = size_s // slide_s
+    if batch is not None:
+        rows = batch.select("line_no", "item_id", "behavior", "ts")
+        marked = sequence.running_before(rows, [], [F.col("line_no")], F.floor(F.col("line_no") / 65536),
+                                         F.col("ts"), "max", "_before")
+        wm = F.greatest(F.col("_before"), F.lit(seen_max).cast("long"))
+        ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(spans)),
+                                     lambda i: (F.floor(F.col("ts") / slide_s) + i) * slide_s))
+        pv = (marked.where(F.col("behavior") == "pv").withColumn("_wm", wm)
+              .select("item_id", "_wm", ends.alias("_end_s"))
+              .where(F.col("_wm").isNull() | (F.col("_end_s") > F.col("_wm"))))
+        delta = pv.groupBy(F.timestamp_seconds("_end_s").alias("window_end"), "item_id").agg(
+            F.count(F.lit(1)).alias("view_count"))
+        batch_max = rows.agg(F.max("ts")).collect()[0][0]
+        new_max = max([x for x in (seen_max, batch_max) if x is not None], default=None)
+        counts = counts.unionByName(delta)
+    else:
+        new_max = seen_max
+    merged = counts.groupBy("window_end", "item_id").agg(F.sum("view_count").cast("long").alias("view_count"))
+    if flush:
+        closing = F.lit(True)
+    elif new_max is None:
+        closing = F.lit(False)
+    else:
+        closing = F.unix_seconds("window_end") <= F.lit(new_max)
+    merged = merged.withColumn("_closed", closing).persist()
+    ranked = windows.top_n(merged.where("_closed"), ["window_end"],
+                           [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    ranked_rows = ranked.select(F.lit("ranked").alias("kind"), "window_end", "item_id", "rank", "view_count")
+    open_rows = merged.where(~F.col("_closed")).select(F.lit("count").alias("kind"), "window_end", "item_id",
+                                                       F.lit(None).cast("long").alias("rank"), "view_count")
+    progress = spark.createDataFrame([("progress", None, None, None, new_max)], HOT_STATE_SCHEMA)
+    gone = merged.where("_closed").select(F.lit("count").alias("kind"), "window_end", "item_id")
+    table.merge(batch_id, upserts=ranked_rows.unionByName(open_rows).unionByName(progress), deletes=gone)
+    merged.unpersist()
+
+
+def hot_items_stream(behavior: DataFrame, table: KeyedTable, checkpoint: str, size_s: int = 3600,
+                     slide_s: int = 300, n: int = 3, available_now: bool = True) -> StreamingQuery:
+    """Top ``n`` items per sliding window of the click-log stream, each window ranked once when complete.
+
+    A `pv` line counts toward a window only while every earlier line has ts below the
+    window's end (an ascending watermark, per line in arrival order, whatever the
+    micro-batches). A window closes once a line reaches its end.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _hot_items_step(table, batch_id, batch, size_s, slide_s, n)
+
+    return _start(behavior, checkpoint, sink, "append", available_now)
+
+
+def close_hot_items(table: KeyedTable, size_s: int = 3600, slide_s: int = 300, n: int = 3) -> None:
+    """End of input: rank every window still open."""
+    last = table.last_batch()
+    _hot_items_step(table, (last if last is not None else -1) + 1, None, size_s, slide_s, n, flush=True)
