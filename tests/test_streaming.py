@@ -40,7 +40,7 @@ def stream_twice(spark, folder, name, tmp, build):
     jobs.run_to_end(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
 
 
-ORDERS = {"payments": ["ingestion_time", "transaction_id"], "user_behavior": ["line_no"],
+ORDERS = {"order_feed": ["msg_offset"], "payments": ["ingestion_time", "transaction_id"], "user_behavior": ["line_no"],
           "sales_binlog": ["binlog_offset"], "instalment_updates": ["msg_offset"], "loan_updates": ["msg_offset"]}
 
 
@@ -98,3 +98,15 @@ def test_hot_items_stream_matches_sql(spark, folder, tmp_path):
     got = table.read().where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
     ok, msg = compare(got, folder, shop.HOT_ITEMS_STREAM_SQL)
     assert ok, msg
+
+
+def test_order_match_stream_matches_model(spark, folder, tmp_path):
+    from tests.stream_oracles import order_match_stream_expected
+
+    table = KeyedTable(spark, str(tmp_path / "t"), jobs.MATCH_KEYS, jobs.MATCH_STATE_SCHEMA)
+    ck = str(tmp_path / "ck")
+    stream_twice(spark, folder, "order_feed", str(tmp_path), lambda s: jobs.order_match_stream(s, table, ck))
+    jobs.close_order_match(table)
+    got = sorted(((r.order_id, r.status, r.big_msg_offset, r.small_msg_offset)
+                  for r in table.read().where(F.col("kind") == "out").collect()), key=repr)
+    assert got == sorted(order_match_stream_expected(folder), key=repr)

@@ -78,6 +78,21 @@ def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
 
 
+def order_match_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixty-second reconciliation over the order topics read as a stream; matches and timeouts routed."""
+    run = new_run_dir(spark, "order-match-stream")
+    table = KeyedTable(spark, f"{run}/table", jobs.MATCH_KEYS, jobs.MATCH_STATE_SCHEMA)
+    q = jobs.order_match_stream(read_table_stream(spark, folder, "order_feed"), table, f"{run}/checkpoint")
+    jobs.run_to_end(q)
+    jobs.close_order_match(table)
+    rows = table.read().where(F.col("kind") == "out").select(
+        "order_id", "status", "big_msg_offset", "small_msg_offset", "big_time", "small_time")
+    return orders.route_outputs(spark, rows, F.col("status"), {"main": ["matched", "pending", "superseded"],
+                                                              "big_timeout": ["big_timeout"],
+                                                              "small_timeout": ["small_timeout"]},
+                                "order-match-stream-out")
+
+
 def word_count_stream_over(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Drain a stream of (text, event_time) messages into a keyed word-count table and return it."""
     run = new_run_dir(spark, "word-count-stream")

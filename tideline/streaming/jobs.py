@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tideline.operators import changelog
+from tideline.operators.trailing import _shuffle_partitions
 from tideline.plans import loans, orders, sales, shop, texts
 from tideline.sources.keyed import KeyedTable
 
@@ -368,3 +369,156 @@ def close_hot_items(table: KeyedTable, size_s: int = 3600, slide_s: int = 300, n
     """End of input: rank every window still open."""
     last = table.last_batch()
     _hot_items_step(table, (last if last is not None else -1) + 1, None, size_s, slide_s, n, flush=True)
+
+
+# -- reconciliation with event-time timers ------------------------------------------------------------------
+
+MATCH_STATE_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("big_msg_offset", T.LongType()),
+    T.StructField("small_msg_offset", T.LongType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("big_time", T.TimestampType()),
+    T.StructField("small_time", T.TimestampType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("waiting", T.BooleanType()),
+])
+MATCH_KEYS = ["kind", "order_id", "status", "big_msg_offset", "small_msg_offset", "msg_offset"]
+_EVENT_COLS = ["order_id", "side", "event_time", "msg_offset", "waiting"]
+
+
+def _slot_machine(timeout_us: int, wm_us: int | None, flush: bool):
+    """Per order id: feed final events (time <= watermark) through the one-slot matcher, fire timers."""
+    def fields(status, e):
+        big = e if e["side"] == "big" else None
+        small = e if e["side"] == "small" else None
+        return {"kind": "out", "order_id": e["order_id"], "status": status,
+                "big_msg_offset": big["msg_offset"] if big else None,
+                "small_msg_offset": small["msg_offset"] if small else None,
+                "big_time": big["event_time"] if big else None, "small_time": small["event_time"] if small else None}
+
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf["_t"] = pdf["event_time"].astype("int64") // 1000
+        pdf = pdf.sort_values(["order_id", "_t", "msg_offset"], kind="stable")
+        out = []
+        for key, group in pdf.groupby("order_id", sort=False):
+            events = group.to_dict("records")
+            waiting = next((e for e in events if e["waiting"]), None)
+            rest = []
+            for e in events:
+                if e["waiting"]:
+                    continue
+                if not flush and (wm_us is None or e["_t"] > wm_us):
+                    rest.append(e)
+                    continue
+                if waiting is not None and e["_t"] - waiting["_t"] > timeout_us:
+                    out.append(fields(f"{waiting['side']}_timeout", waiting))
+                    waiting = None
+                if waiting is not None and waiting["side"] != e["side"]:
+                    big, small = (waiting, e) if waiting["side"] == "big" else (e, waiting)
+                    row = fields("matched", big)
+                    row.update({"small_msg_offset": small["msg_offset"], "small_time": small["event_time"]})
+                    out.append(row)
+                    waiting = None
+                    continue
+                out.append(fields("pending", e))
+                if waiting is not None:
+                    out.append(fields("superseded", waiting))
+                waiting = e
+            if waiting is not None and (flush or (wm_us is not None and wm_us > waiting["_t"] + timeout_us)):
+                out.append(fields(f"{waiting['side']}_timeout", waiting))
+                waiting = None
+            keep = ([waiting] if waiting is not None else []) + rest
+            for e in keep:
+                out.append({"kind": "event", "order_id": key, "msg_offset": e["msg_offset"], "side": e["side"],
+                            "event_time": e["event_time"], "waiting": e is waiting})
+        if out:
+            frame = pd.DataFrame(out, columns=MATCH_STATE_SCHEMA.fieldNames())
+            for c in ("big_time", "small_time", "event_time"):
+                frame[c] = pd.to_datetime(frame[c])
+            for c in ("big_msg_offset", "small_msg_offset", "msg_offset"):
+                frame[c] = [None if x is None or pd.isna(x) else int(x) for x in frame[c]]
+            for c in ("kind", "order_id", "status", "side"):
+                frame[c] = [None if x is None or (isinstance(x, float) and pd.isna(x)) else str(x) for x in frame[c]]
+            frame["waiting"] = [None if x is None or pd.isna(x) else bool(x) for x in frame["waiting"]]
+            yield frame
+
+    return run
+
+
+def _order_match_step(table: KeyedTable, batch_id: int, batch: DataFrame | None, timeout_s: int,
+                      delays: dict[str, int], flush: bool = False) -> None:
+    from tideline.operators import sequence
+
+    last = table.last_batch()
+    if last is not None and batch_id <= last:
+        return
+    spark = table.spark
+    state = table.read().persist()
+    prog = {r["side"]: r["event_time"] for r in state.where(F.col("kind") == "progress").collect()}
+    events = state.where(F.col("kind") == "event").select(*_EVENT_COLS)
+    maxima = dict(prog)
+    if batch is not None:
+        good = orders.parse_order_messages(batch).where(
+            F.col("ok") & F.col("topic").isin("big_order", "small_order")
+            & F.col("order_id").isNotNull() & F.col("create_time").isNotNull())
+        ev = good.select("order_id", F.when(F.col("topic") == "big_order", "big").otherwise("small").alias("side"),
+                         F.col("create_time").alias("event_time"), "msg_offset")
+        for side in ("big", "small"):
+            ev = sequence.running_before(ev, [], [F.col("msg_offset")], F.floor(F.col("msg_offset") / 65536),
+                                         F.when(F.col("side") == side, F.unix_micros("event_time")), "max", f"_{side}")
+        marks = []
+        for side in ("big", "small"):
+            stored = prog.get(side)
+            stored_us = int(stored.timestamp() * 1_000_000) if stored is not None else None
+            before = F.greatest(F.col(f"_{side}"), F.lit(stored_us).cast("long"))
+            marks.append(before - F.lit(delays[side] * 1_000_000))
+        wm = F.when(marks[0].isNotNull() & marks[1].isNotNull(), F.least(*marks))
+        ontime = ev.withColumn("_wm", wm).where(F.col("_wm").isNull() | (F.unix_micros("event_time") >= F.col("_wm")))
+        events = events.unionByName(ontime.select(*_EVENT_COLS[:-1], F.lit(False).alias("waiting")))
+        for r in ev.groupBy("side").agg(F.max("event_time").alias("m")).collect():
+            maxima[r["side"]] = max([x for x in (maxima.get(r["side"]), r["m"]) if x is not None])
+    wm_us = None
+    if "big" in maxima and "small" in maxima:
+        wm_us = min(int(maxima[s].timestamp() * 1_000_000) - delays[s] * 1_000_000 for s in ("big", "small"))
+    processed = events.repartition(_shuffle_partitions(events), "order_id").mapInPandas(
+        _slot_machine(timeout_s * 1_000_000, wm_us, flush), MATCH_STATE_SCHEMA).persist()
+    old_events = state.where(F.col("kind") == "event").select(*MATCH_KEYS)
+    kept_events = processed.where(F.col("kind") == "event").select(*MATCH_KEYS)
+    gone = old_events.join(kept_events.select("order_id", "msg_offset"), ["order_id", "msg_offset"], "left_anti")
+    progress = spark.createDataFrame(
+        [("progress", None, None, None, None, None, None, None, s, maxima[s], None) for s in maxima],
+        MATCH_STATE_SCHEMA)
+    table.merge(batch_id, upserts=processed.unionByName(progress), deletes=gone)
+    processed.unpersist()
+    state.unpersist()
+
+
+def order_match_stream(feed: DataFrame, table: KeyedTable, checkpoint: str, timeout_s: int = 60,
+                       delays: dict[str, int] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Reconcile big and small orders continuously; timers fire from the combined event-time watermark.
+
+    Each topic's watermark is its largest event time so far minus its delay (60 s big, 10 s
+    small); the combined one is the smaller, and is undefined until both topics have events.
+    Events behind it at arrival are dropped as late.
+    """
+    d = delays or {"big": 60, "small": 10}
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _order_match_step(table, batch_id, batch, timeout_s, d)
+
+    return _start(feed, checkpoint, sink, "append", available_now)
+
+
+def close_order_match(table: KeyedTable, timeout_s: int = 60) -> None:
+    """End of input: process every buffered event and time out every waiting one."""
+    last = table.last_batch()
+    _order_match_step(table, (last if last is not None else -1) + 1, None, timeout_s,
+                      {"big": 60, "small": 10}, flush=True)
