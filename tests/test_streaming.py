@@ -110,3 +110,21 @@ def test_order_match_stream_matches_model(spark, folder, tmp_path):
     got = sorted(((r.order_id, r.status, r.big_msg_offset, r.small_msg_offset)
                   for r in table.read().where(F.col("kind") == "out").collect()), key=repr)
     assert got == sorted(order_match_stream_expected(folder), key=repr)
+
+
+def test_rule_alerts_stream_equals_batch(spark, sf0001, tmp_path):
+    from tideline.plans import rules
+
+    src = str(tmp_path / "src")
+    split_into_files(spark, sf0001, "payments", ["ingestion_time", "transaction_id"], 2, src)
+    split_into_files(spark, sf0001, "rule_feed", ["seq"], 2, src)
+    table = KeyedTable(spark, str(tmp_path / "state"), jobs._rule_keys(), jobs._rule_state_schema())
+    out, ck = str(tmp_path / "alerts"), str(tmp_path / "ck")
+    for _ in range(2):
+        q = jobs.rule_alerts_stream(read_table_stream(spark, src, "payments", 1),
+                                    read_table_stream(spark, src, "rule_feed", 1), table, out, ck)
+        jobs.run_to_end(q)
+    jobs.close_rule_alerts(table, out)
+    batch = rules.rule_alerts(spark, sf0001)
+    got = spark.read.schema(batch.schema).parquet(f"{out}/batch=*")
+    assert rows(got) == rows(batch)

@@ -295,18 +295,29 @@ EVAL_PASS = ["rule_id", "version", "grouping_key", "transaction_id", "event_time
 PARTITION = ["rule_id", "generation", "epoch", "grouping_key"]
 
 
-def evaluate_rules(fanned: DataFrame) -> DataFrame:
-    """Evaluate every copy of an active version: ``triggering_value`` and ``violated`` per copy."""
-    d = _frame_inputs(fanned, ~F.col("paused"), F.col("window_minutes"))
-    parallel = trailing.trailing_frames(d.where(~F.col("_sequential")), PARTITION, EVAL_PASS, "_w", "_bucket",
+def evaluate_rules(fanned: DataFrame, emit: str | None = None) -> DataFrame:
+    """Evaluate every copy of an active version: ``triggering_value`` and ``violated`` per copy.
+
+    With ``emit`` (a boolean column of ``fanned``) only rows where it holds are evaluated and
+    returned; the others serve as history. Keys whose counts reset on alert are still walked
+    over all their rows, so their resets replay the same way.
+    """
+    active = ~F.col("paused")
+    wanted = active & F.col(emit) if emit else active
+    passthrough = EVAL_PASS + ([emit] if emit else [])
+    d = _frame_inputs(fanned, wanted, F.col("window_minutes"))
+    parallel = trailing.trailing_frames(d.where(~F.col("_sequential")), PARTITION, passthrough, "_w", "_bucket",
                                         PAYMENT_COLUMNS)
     seq_in = (d.where(F.col("_sequential"))
+              .withColumn("_query", active)
               .withColumn("_agg", F.col("aggregator"))
               .withColumn("_count_field", F.col("aggregate_field").isin(COUNT_FIELD, COUNT_WITH_RESET_FIELD))
               .withColumn("_op", F.col("limit_operator"))
               .withColumn("_limit", F.col("limit_value").cast("string"))
               .withColumn("_reset", F.col("aggregate_field") == COUNT_WITH_RESET_FIELD))
-    sequential = trailing.sequential_frames(seq_in, PARTITION, EVAL_PASS, "_w", PAYMENT_COLUMNS).drop("_violated")
+    sequential = trailing.sequential_frames(seq_in, PARTITION, passthrough, "_w", PAYMENT_COLUMNS).drop("_violated")
+    if emit:
+        sequential = sequential.where(F.col(emit))
     frames = parallel.unionByName(sequential)
     value = rule_value(F.col("frame_rows"), F.col("frame_n"), F.col("frame_sum"), F.col("frame_min"),
                        F.col("frame_max"), F.col("aggregator"), F.col("aggregate_field"))
@@ -315,6 +326,10 @@ def evaluate_rules(fanned: DataFrame) -> DataFrame:
                                                 F.col("limit_value"))))
 
 
+ALERT_COLUMNS = ["rule_id", "version", "grouping_key", "transaction_id", "event_time", "ingestion_time",
+                 "payment_amount", "triggering_value", "limit_operator", "limit_value"]
+
+
 def _evaluations(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_rules(_fanout(spark, folder))
 
@@ -322,8 +337,7 @@ def _evaluations(spark: SparkSession, folder: str) -> DataFrame:
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts: each evaluation of an active rule whose trailing aggregate breaks its limit."""
     ev = _evaluations(spark, folder).where("violated")
-    return ev.select("rule_id", "version", "grouping_key", "transaction_id", "event_time", "ingestion_time",
-                     "payment_amount", "triggering_value", "limit_operator", "limit_value")
+    return ev.select(*ALERT_COLUMNS)
 
 
 def rule_evaluation_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,21 @@ def order_match_stream(spark: SparkSession, folder: str) -> DataFrame:
                                 "order-match-stream-out")
 
 
+def rule_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules engine over the payment and rule-command streams; returns every alert written."""
+    from tideline.plans import rules
+
+    run = new_run_dir(spark, "rule-alerts-stream")
+    table = KeyedTable(spark, f"{run}/state", jobs._rule_keys(), jobs._rule_state_schema())
+    q = jobs.rule_alerts_stream(read_table_stream(spark, folder, "payments"),
+                                read_table_stream(spark, folder, "rule_feed"), table, f"{run}/alerts",
+                                f"{run}/checkpoint")
+    jobs.run_to_end(q)
+    jobs.close_rule_alerts(table, f"{run}/alerts")
+    schema = rules.rule_alerts(spark, folder).schema
+    return spark.read.schema(schema).parquet(f"{run}/alerts/batch=*")
+
+
 def word_count_stream_over(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Drain a stream of (text, event_time) messages into a keyed word-count table and return it."""
     run = new_run_dir(spark, "word-count-stream")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -522,3 +522,115 @@ def close_order_match(table: KeyedTable, timeout_s: int = 60) -> None:
     last = table.last_batch()
     _order_match_step(table, (last if last is not None else -1) + 1, None, timeout_s,
                       {"big": 60, "small": 10}, flush=True)
+
+
+# -- dynamic rules over two streams ---------------------------------------------------------------------
+
+def _rule_state_schema() -> T.StructType:
+    from tideline.sources.tables import PAYMENTS
+
+    return T.StructType([T.StructField("kind", T.StringType()), T.StructField("seq", T.LongType()),
+                         T.StructField("received_at", T.TimestampType()), T.StructField("line", T.StringType()),
+                         *PAYMENTS.fields, T.StructField("copy_no", T.LongType())])
+
+
+def _rule_keys() -> list[str]:
+    from tideline.sources.tables import PAYMENTS
+
+    return ["kind", "seq", *PAYMENTS.fieldNames(), "copy_no"]
+
+
+def _rules_step(table: KeyedTable, out_root: str, batch_id: int, payments: DataFrame | None,
+                rule_lines: DataFrame | None, flush: bool = False) -> None:
+    from tideline.plans import rules
+    from tideline.sources.tables import PAYMENTS
+
+    last = table.last_batch()
+    if last is not None and batch_id <= last:
+        return
+    spark = table.spark
+    schema = _rule_state_schema()
+    pay_cols = PAYMENTS.fieldNames()
+    state = table.read().persist()
+    known_rules = state.where(F.col("kind") == "rule").select("seq", "received_at", "line")
+    new_rules = (rule_lines.select("seq", "received_at", "line").join(known_rules.select("seq"), "seq", "left_anti")
+                 if rule_lines is not None else None)
+    all_rules = known_rules.unionByName(new_rules) if new_rules is not None else known_rules
+    progress = all_rules.agg(F.max("received_at")).collect()[0][0]
+    pending = state.where(F.col("kind") == "pending").select(*pay_cols, "copy_no")
+    if payments is not None:
+        # Exact copies are told apart by a copy number that continues across micro-batches.
+        prior = (state.where(F.col("kind").isin("pending", "pay")).groupBy(*pay_cols)
+                 .agg(F.max("copy_no").alias("_prior")))
+        fresh = payments.select(*pay_cols).withColumn(
+            "_n", F.row_number().over(Window.partitionBy(*pay_cols).orderBy(F.lit(1))))
+        cond = None
+        for c in pay_cols:
+            e = fresh[c].eqNullSafe(prior[c])
+            cond = e if cond is None else cond & e
+        fresh = (fresh.join(prior, cond, "left")
+                 .select(*[fresh[c] for c in pay_cols],
+                         (F.coalesce(prior["_prior"], F.lit(0)) + fresh["_n"]).cast("long").alias("copy_no")))
+        pending = pending.unionByName(fresh)
+    if flush:
+        final = pending
+    elif progress is None:
+        final = pending.where(F.lit(False))
+    else:
+        final = pending.where(F.col("ingestion_time") <= F.lit(progress))
+    final = final.persist()
+    still = pending.exceptAll(final)
+    log = state.where(F.col("kind") == "pay").select(*pay_cols, "copy_no").withColumn("_new", F.lit(False))
+    evaluated = log.unionByName(final.withColumn("_new", F.lit(True)))
+    commands = rules.parse_rule_lines(all_rules)
+    versions = rules.versions_of(commands)
+    fanned = rules.fan_out(evaluated, versions, rules.clear_epochs(commands)).persist()
+    alerts = rules.evaluate_rules(fanned, emit="_new").where("violated").select(*rules.ALERT_COLUMNS)
+    alerts.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id:012d}")
+    fanned.unpersist()
+
+    def as_state(df: DataFrame, kind: str) -> DataFrame:
+        cols = {f.name: (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)) for f in schema.fields}
+        cols["kind"] = F.lit(kind)
+        return df.select(*[cols[f.name].alias(f.name) for f in schema.fields])
+
+    upserts = as_state(final, "pay").unionByName(as_state(still, "pending"))
+    if new_rules is not None:
+        upserts = upserts.unionByName(as_state(new_rules, "rule"))
+    deletes = as_state(final, "pending").select(*_rule_keys())
+    table.merge(batch_id, upserts=upserts, deletes=deletes)
+    final.unpersist()
+    state.unpersist()
+
+
+def rule_alerts_stream(payments: DataFrame, rule_lines: DataFrame, table: KeyedTable, out_root: str,
+                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Dynamic rules over the payment and rule-command streams, alerts written per micro-batch.
+
+    A payment is evaluated once the rule stream has reached its ingestion time (or at the
+    end of input), so every rule version in force at its arrival is known. A 500 ms
+    bounded-disorder watermark is declared on event time; late payments are still evaluated.
+    Alerts go to ``out_root/batch=<id>`` (rewritten on replay), then the state commits.
+    """
+    pay = (payments.withWatermark("event_time", "500 milliseconds")
+           .select(F.lit("payment").alias("_src"), *[F.col(c) for c in payments.columns],
+                   F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("received_at"),
+                   F.lit(None).cast("string").alias("line")))
+    rl = rule_lines.select(F.lit("rule").alias("_src"), *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                           for f in payments.schema.fields],
+                           "seq", "received_at", "line")
+    both = pay.unionByName(rl)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        _rules_step(table, out_root, batch_id, b.where(F.col("_src") == "payment").drop("_src"),
+                    b.where(F.col("_src") == "rule").drop("_src"))
+        b.unpersist()
+
+    return _start(both, checkpoint, sink, "append", available_now)
+
+
+def close_rule_alerts(table: KeyedTable, out_root: str) -> None:
+    """End of input: evaluate every payment still waiting for the rule stream."""
+    last = table.last_batch()
+    _rules_step(table, out_root, (last if last is not None else -1) + 1, None, None, flush=True)
