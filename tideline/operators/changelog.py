@@ -25,7 +25,8 @@ def canal_images(messages: DataFrame, offset: str, message: str, columns: Sequen
 
     DDL messages, messages without data rows and types other than INSERT, UPDATE and DELETE are skipped.
     """
-    m = messages.selectExpr(offset, f"try_parse_json({message}) AS _j")
+    # Parsed once per message: a generator output is not inlined into the filters below.
+    m = messages.selectExpr(offset, f"inline(array(named_struct('_j', try_parse_json({message}))))")
     m = m.selectExpr(
         offset,
         "try_variant_get(_j, '$.type', 'string') AS _type",
