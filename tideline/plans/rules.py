@@ -22,6 +22,7 @@ from tideline.functions.compare import OPERATOR_SYMBOLS, SYMBOL_OPERATORS, limit
 from tideline.functions.parse import DECIMAL_TEXT, INTEGER_TEXT
 from tideline.functions.times import utc_date
 from tideline.operators import trailing, windows
+from tideline.session import new_run_dir
 from tideline.sources.tables import PAYMENTS, read_table
 
 # Rule vocabulary: states, control commands, aggregators and the count pseudo-fields.
@@ -334,10 +335,35 @@ def _evaluations(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_rules(_fanout(spark, folder))
 
 
+def run_rules_engine(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Evaluate the rules over the payments and route each output to its own sink under ``out``:
+
+    ``audit`` (every evaluation, Parquet), ``alerts`` (nested JSON messages), ``exports``
+    (current-rules exports, JSON) and ``rejected_rules`` (rule lines that failed ingest, with
+    reasons). Returns the alert rows.
+    """
+    commands = rule_feed_ingest(spark, folder).persist()
+    versions = versions_of(commands).persist()
+    fanned = fan_out(read_table(spark, folder, "payments"), versions, clear_epochs(commands))
+    ev = evaluate_rules(fanned).persist()
+    ev.select("rule_id", "version", "grouping_key", "transaction_id", "ingestion_time", "triggering_value",
+              "violated").write.mode("errorifexists").parquet(f"{out}/audit")
+    alerts = ev.where("violated").select(*ALERT_COLUMNS)
+    alert_messages(alerts, versions).write.mode("errorifexists").text(f"{out}/alerts")
+    exports = exports_of(commands, versions)
+    exports.select(F.to_json(F.struct("*")).alias("value")).write.mode("errorifexists").text(f"{out}/exports")
+    commands.where(~F.col("accepted")).select("seq", "received_at", "reason").write.mode("errorifexists").parquet(
+        f"{out}/rejected_rules")
+    return alerts
+
+
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts: each evaluation of an active rule whose trailing aggregate breaks its limit."""
-    ev = _evaluations(spark, folder).where("violated")
-    return ev.select(*ALERT_COLUMNS)
+    """Alerts: each evaluation of an active rule whose trailing aggregate breaks its limit.
+
+    The audit trail, the alert messages, the rule exports and the rejected rule lines are
+    written to separate sinks of a fresh run folder on the way.
+    """
+    return run_rules_engine(spark, folder, new_run_dir(spark, "rules-engine"))
 
 
 def rule_evaluation_audit(spark: SparkSession, folder: str) -> DataFrame:
