@@ -585,8 +585,16 @@ def _rules_step(table: KeyedTable, out_root: str, batch_id: int, payments: DataF
     commands = rules.parse_rule_lines(all_rules)
     versions = rules.versions_of(commands)
     fanned = rules.fan_out(evaluated, versions, rules.clear_epochs(commands)).persist()
-    alerts = rules.evaluate_rules(fanned, emit="_new").where("violated").select(*rules.ALERT_COLUMNS)
+    alerts = rules.evaluate_rules(fanned, emit="_new").where("violated").select(*rules.ALERT_COLUMNS).persist()
     alerts.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id:012d}")
+    rules.alert_messages(alerts, versions).write.mode("overwrite").text(
+        f"{out_root}_messages/batch={batch_id:012d}")
+    if new_rules is not None:
+        fresh_exports = rules.exports_of(commands, versions).join(
+            new_rules.select(F.col("seq").alias("export_seq")), "export_seq", "left_semi")
+        fresh_exports.select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(
+            f"{out_root}_exports/batch={batch_id:012d}")
+    alerts.unpersist()
     fanned.unpersist()
 
     def as_state(df: DataFrame, kind: str) -> DataFrame:
@@ -610,7 +618,9 @@ def rule_alerts_stream(payments: DataFrame, rule_lines: DataFrame, table: KeyedT
     A payment is evaluated once the rule stream has reached its ingestion time (or at the
     end of input), so every rule version in force at its arrival is known. A 500 ms
     bounded-disorder watermark is declared on event time; late payments are still evaluated.
-    Alerts go to ``out_root/batch=<id>`` (rewritten on replay), then the state commits.
+    Alert rows go to ``out_root/batch=<id>``, the same alerts as nested JSON messages to
+    ``out_root_messages`` and the answers to EXPORT_RULES_CURRENT commands to ``out_root_exports``
+    (all rewritten on replay), then the state commits.
     """
     pay = (payments.withWatermark("event_time", "500 milliseconds")
            .select(F.lit("payment").alias("_src"), *[F.col(c) for c in payments.columns],
