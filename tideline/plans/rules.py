@@ -138,11 +138,19 @@ def parse_rule_lines(lines: DataFrame) -> DataFrame:
                         *[f"CASE WHEN {cond} THEN _{k} END AS {k}" for k, cond in keep.items()])
 
 
-def rule_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def rule_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule line, checked: commands for accepted lines, reasons for rejected ones."""
     return parse_rule_lines(read_table(spark, folder, "rule_feed"))
 
 
+def rule_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`rule_commands`; rejected lines are also written, with reasons, to a quarantine folder."""
+    parsed = rule_commands(spark, folder)
+    parsed.where(~F.col("accepted")).select("seq", "received_at", "reason").write.mode("errorifexists").parquet(
+        new_run_dir(spark, "rule-feed-rejected"))
+    return parsed
+
+
 # -- versions ------------------------------------------------------------------------------------
 
 def versions_of(commands: DataFrame) -> DataFrame:
@@ -179,7 +187,7 @@ def versions_of(commands: DataFrame) -> DataFrame:
 
 def rule_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Versions of each rule with the span of arrival time in which each is in force."""
-    return versions_of(rule_feed_ingest(spark, folder)).drop("close_seq")
+    return versions_of(rule_commands(spark, folder)).drop("close_seq")
 
 
 def clear_epochs(commands: DataFrame) -> DataFrame:
@@ -257,7 +265,7 @@ def rule_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fanout(spark: SparkSession, folder: str) -> DataFrame:
-    commands = rule_feed_ingest(spark, folder)
+    commands = rule_commands(spark, folder)
     versions = versions_of(commands)
     return fan_out(read_table(spark, folder, "payments"), versions, clear_epochs(commands))
 
@@ -342,7 +350,7 @@ def run_rules_engine(spark: SparkSession, folder: str, out: str) -> DataFrame:
     (current-rules exports, JSON) and ``rejected_rules`` (rule lines that failed ingest, with
     reasons). Returns the alert rows.
     """
-    commands = rule_feed_ingest(spark, folder).persist()
+    commands = rule_commands(spark, folder).persist()
     versions = versions_of(commands).persist()
     fanned = fan_out(read_table(spark, folder, "payments"), versions, clear_epochs(commands))
     ev = evaluate_rules(fanned).persist()
@@ -407,13 +415,13 @@ def exports_of(commands: DataFrame, versions: DataFrame) -> DataFrame:
 
 def current_rules_export(spark: SparkSession, folder: str) -> DataFrame:
     """For each EXPORT_RULES_CURRENT command, the rules stored at that moment, active or paused."""
-    commands = rule_feed_ingest(spark, folder)
+    commands = rule_commands(spark, folder)
     return exports_of(commands, versions_of(commands))
 
 
 def stored_rule_count(spark: SparkSession, folder: str) -> DataFrame:
     """After each accepted command, how many rules are stored (active or paused)."""
-    commands = rule_feed_ingest(spark, folder)
+    commands = rule_commands(spark, folder)
     versions = versions_of(commands).select(F.col("seq").alias("_open"), F.col("close_seq").alias("_close"))
     acc = commands.where("accepted").select("seq", "received_at")
     open_after = (F.col("_open") <= F.col("seq")) & (F.col("_close").isNull() | (F.col("_close") > F.col("seq")))
