@@ -76,3 +76,10 @@ def test_keyed_table_replay_and_delete(spark, tmp_path):
             deletes=spark.createDataFrame([("b", 0)], schema).select("k"))
     t.merge(2, deletes=spark.createDataFrame([(None, 0)], schema).select("k"))
     assert sorted(map(tuple, t.read().collect())) == [("a", 5)]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_sales_leaderboard_against_sql(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    ok, msg = compare(sales.sales_org_leaderboard(spark, folder), folder, sales.SALES_ORG_LEADERBOARD_SQL)
+    assert ok, msg

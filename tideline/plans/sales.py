@@ -113,3 +113,17 @@ SELECT dsp_org_name AS customer_name,
        day AS created_date
 FROM t GROUP BY dsp_org_name, day HAVING sum(weight) <> 0
 """
+
+SALES_ORG_LEADERBOARD_SQL = _IMAGES_SQL + """,
+report AS (
+  SELECT dsp_org_name AS customer_name,
+         CASE WHEN sum(CASE WHEN amt IS NOT NULL THEN weight END) <> 0
+              THEN CAST(sum(CASE WHEN amt IS NOT NULL THEN weight * amt END) AS DECIMAL(16,2)) END AS total_amount,
+         day AS created_date
+  FROM t GROUP BY dsp_org_name, day HAVING sum(weight) <> 0)
+SELECT created_date,
+       row_number() OVER (PARTITION BY created_date ORDER BY total_amount DESC, customer_name ASC NULLS LAST) AS rank,
+       customer_name, total_amount
+FROM report WHERE total_amount IS NOT NULL AND created_date IS NOT NULL
+QUALIFY rank <= 3
+"""
