@@ -78,3 +78,9 @@ class Words:
         for k in range(n):
             out = out * np.uint64(BASE) + words[k: len(words) - n + 1 + k]
         return mix(out)
+
+    def whole(self) -> int:
+        """One signed hash of all words in their order; 0 if there are none."""
+        words = self.hashes()
+        up, _ = _powers(max(20, len(words).bit_length()))
+        return int(mix(np.atleast_1d((words * up[: len(words)]).sum(dtype=np.uint64))).view(np.int64)[0]) if len(words) else 0

@@ -95,8 +95,7 @@ def scan(text: str | None) -> tuple[list[Span], list[tuple]]:
         if len(before) < 2:
             continue
         contexts = [before[0] * 3 + before[1], *(before[1] * 5 + x for x in after)]
-        value = Words(text[start:end]).shingles(1 << 30)
-        seen.append((kind, start, end, signed(int(value[0]) if len(value) else 0), [signed(x) for x in contexts]))
+        seen.append((kind, start, end, Words(text[start:end]).whole(), [signed(x) for x in contexts]))
     return base, seen
 
 
