@@ -187,3 +187,13 @@ def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.concat("base", "added")).alias("spans"), F.size("added").alias("n_added"))
+
+
+def redact_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """All rows of ``docs`` with every identifier in their text replaced by its kind."""
+    rows = docs.withColumn("__digest", F.xxhash64(text))
+    found = (find_identifiers(rows.select(F.col(key).alias("__key"), "__digest", text), text)
+             .select("__key", F.col("__digest").alias("__same"), F.concat("base", "added").alias("__spans"))
+             .where(F.size("__spans") > 0).dropDuplicates(["__key", "__same"]))
+    return (rows.join(found, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__digest") == F.col("__same")), "left")
+            .withColumn(text, redact(F.col(text), F.col("__spans"))).select(docs.columns))
