@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: A subtree is template if it is on so many pages of its host, and on so large a share of them.
 PAGES, SHARE = 10, 0.1
+#: The pages of a host meet its template in so many parts, as one host may have a third of all pages.
+PARTS = 64
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure
@@ -154,9 +156,12 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", least:
                                              F.collect_list(F.struct("subtree", "n")).alias("found"))
                 .select(F.col("__host").alias("__of"), F.expr(
                     f"transform(filter(found, x -> x.subtree != '' and x.n >= {share} * pages), x -> x.subtree)").alias("__template"))
-                .where(F.size("__template") > 0))
-    return (rows.join(template, F.col("__host") == F.col("__of"), "left")
-            .withColumn("text", main_text(F.col(html), F.col("__template"))).drop("__host", "__of", "__template"))
+                .where(F.size("__template") > 0).withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    part = F.pmod(F.xxhash64(url, F.octet_length(html)), F.lit(PARTS))
+    return (rows.withColumn("__part", part)
+            .join(template, (F.col("__host") == F.col("__of")) & (F.col("__part") == F.col("__share")), "left")
+            .withColumn("text", main_text(F.col(html), F.col("__template")))
+            .drop("__host", "__of", "__template", "__part", "__share"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,10 @@ def with_originals(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     rows = pages.withColumn("payload", F.coalesce("payload", F.lit(""))).withColumn("digest", F.sha1(F.encode("payload", "UTF-8")))
     copied = (rows.where(F.octet_length("payload") >= least).groupBy(F.col("digest").alias("same"))
               .agg(F.max("key").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # As a table it has a known size; where it is small, the pages need not be shuffled to meet it.
+    path = new_run_dir(pages.sparkSession, "originals")
+    copied.write.parquet(path)
+    copied = pages.sparkSession.read.parquet(path)
     return rows.join(copied, F.col("digest") == F.col("same"), "left").withColumn(
         "refers_to", F.when(F.col("key") != F.col("original"), F.col("original"))).drop("same", "original")
 
