@@ -21,14 +21,12 @@ def msg(offset, topic, order_id, create_ms, **extra):
 
 
 def test_reconcile_example(spark, tables):
-    # Paired order events made up for the test: order_1 exactly on the bound, order_3 and order_4 alone.
-    rows = [msg(0, "big_order", "order_1", 2000), msg(1, "big_order", "order_2", 5000),
-            msg(2, "big_order", "order_3", 6000), msg(3, "small_order", "order_1", 7000),
-            msg(4, "small_order", "order_2", 8000), msg(5, "small_order", "order_4", 9000)]
+    # Order events made up for the test: "late" pairs exactly on the five-second bound, two orders come on one side only.
+    rows = [msg(0, "small_order", "alone_small", 500), msg(1, "big_order", "late", 1000), msg(2, "small_order", "quick", 1200),
+            msg(3, "big_order", "quick", 3100), msg(4, "small_order", "late", 6000), msg(5, "big_order", "alone_big", 7300)]
     folder = tables({"order_feed": rows})
     got = sorted((r.order_id, r.status) for r in O.order_match(spark, folder).collect())
-    assert got == [("order_1", "matched"), ("order_2", "matched"), ("order_3", "big_timeout"),
-                   ("order_4", "small_timeout")]
+    assert got == [("alone_big", "big_timeout"), ("alone_small", "small_timeout"), ("late", "matched"), ("quick", "matched")]
     eager = O.order_match_eager(spark, folder).collect()
     assert sum(1 for r in eager if r.status == "pending") == 4
 

@@ -30,10 +30,10 @@ def pay(i, payee, amount, ing_s, event_s=None, tid=None):
 
 
 def test_mean_of_three_example(spark, tables):
-    seq = [(1, 4), (1, 2), (1, 6), (2, 4), (2, 4), (3, 5), (2, 3), (1, 4)]
+    seq = [(5, 10), (6, 2), (5, 20), (6, 3), (7, 1), (5, 31), (5, 7), (6, 9)]
     folder = tables({"payments": [pay(i, k, f"{v}.00", i) for i, (k, v) in enumerate(seq)]})
     got = sorted((r.payee_id, r.chunk, r.avg_cents) for r in P.keyed_mean_of_three(spark, folder).collect())
-    assert got == [(1, 0, 400), (2, 0, 366)]
+    assert got == [(5, 0, 2033), (6, 0, 466)]
 
 
 def test_mean_ttl_drops_partial_chunk(spark, tables):
@@ -45,23 +45,22 @@ def test_mean_ttl_drops_partial_chunk(spark, tables):
 
 
 def test_threshold_alerts_example(spark, tables):
-    a = [50, 80, 400, 100, 200, 200]
-    b = [100, 200, 200, 500, 600, 700]
+    a = [120, 30, 99, 150]
+    b = [300, 310, 320, 99, 101]
     rows = [pay(i, 1, f"{v}.00", i) for i, v in enumerate(a)] + [pay(10 + i, 2, f"{v}.00", 10 + i) for i, v in enumerate(b)]
     folder = tables({"payments": rows})
     got = sorted((r.payee_id, r.chunk, [int(x) for x in r.amounts]) for r in P.threshold_alerts(spark, folder).collect())
-    assert got == [(1, 0, [400, 100, 200]), (2, 0, [100, 200, 200]), (2, 1, [500, 600, 700])]
+    assert got == [(2, 0, [300, 310, 320])]
 
 
 def test_threshold_alerts_pooled_one_shard(spark, tables):
-    a = [50, 80, 400, 100, 200, 200]
-    b = [100, 200, 200, 500, 600, 700]
+    a = [120, 30, 99, 150]
+    b = [300, 310, 320, 99, 101]
     rows = [pay(i, 4, f"{v}.00", i) for i, v in enumerate(a)] + [pay(10 + i, 8, f"{v}.00", 10 + i) for i, v in enumerate(b)]
     folder = tables({"payments": rows})
     got = sorted((r.chunk, list(zip(r.payee_ids, [int(x) for x in r.amounts])))
                  for r in P.threshold_alerts_pooled(spark, folder).collect())
-    assert got == [(0, [(4, 400), (4, 100), (4, 200)]), (1, [(4, 200), (8, 100), (8, 200)]),
-                   (2, [(8, 200), (8, 500), (8, 600)])]
+    assert got == [(0, [(4, 120), (4, 150), (8, 300)]), (1, [(8, 310), (8, 320), (8, 101)])]
 
 
 def test_late_payment_ignores_its_own_copy(spark, tables):

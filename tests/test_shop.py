@@ -43,12 +43,12 @@ def test_hot_items_approx_bound_with_few_counters(spark, sf0001):
 
 
 def test_split_on_marker_example(spark, tables):
-    # Values 1 2 3 4 7 5 1 5 4 6 1 7 8 9 1 with marker 1, as a click log of one user (made up).
-    seq = [1, 2, 3, 4, 7, 5, 1, 5, 4, 6, 1, 7, 8, 9, 1]
-    rows = [(i, 9, v, 1, "buy" if v == 1 else "pv", 1793577600 + i) for i, v in enumerate(seq)]
+    # One user's clicks, made up for the test; None is a purchase, and the last run stays open.
+    clicks = [12, 15, None, 40, None, 70, 80, 90, 70, None, 33]
+    rows = [(i, 9, item or 5, 1, "pv" if item else "buy", 1793577600 + i) for i, item in enumerate(clicks)]
     folder = tables({"user_behavior": rows})
     got = [(r.segment, r.n, r.text) for r in shop.split_on_marker(spark, folder).orderBy("segment").collect()]
-    assert got == [(0, 5, "2 3 4 7 5 "), (1, 3, "5 4 6 "), (2, 3, "7 8 9 ")]
+    assert got == [(0, 2, "12 15 "), (1, 1, "40 "), (2, 4, "70 80 90 70 ")]
 
 
 def test_pv_line_ingest_reasons(spark, tables):
