@@ -85,3 +85,16 @@ def test_detail_tables_are_keyed(spark, which):
     upd = O.order_detail_self_update(spark, folder)
     ins = O.order_detail_insert_by_name(spark, folder)
     assert sorted(map(tuple, upd.collect()), key=repr) == sorted(map(tuple, ins.collect()), key=repr)
+
+
+def test_order_numbers_and_times_out_of_range(spark, tables):
+    # Order messages made up for the test.
+    rows = [msg(0, "orders", "whole", 1000, price=10.0), msg(1, "orders", "fraction", 1000, price=10.0000001),
+            (2, "orders", 0, T0, json.dumps({"createTime": 9223372036854775000, "orderId": "far"})),
+            msg(3, "orders", "month", 1000, orderCreateTime="2026-011-03 03:13:39"),
+            msg(4, "orders", "short", 1000, orderCreateTime="2026-1-3 03:13:39")]
+    folder = tables({"order_feed": rows})
+    assert {r.msg_offset: r.ok for r in O.order_feed_ingest(spark, folder).collect()} == {
+        0: True, 1: False, 2: False, 3: True, 4: True}
+    times = {r.msg_offset: r.ok for r in O.order_time_ingest(spark, folder).collect()}
+    assert (times[3], times[4]) == (False, True)

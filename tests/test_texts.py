@@ -18,3 +18,8 @@ def test_season_counts_keep_names_exact(spark, tables):
     folder = tables({"player_seasons": rows})
     got = {r.player: r.num for r in leagues.player_season_counts(spark, folder).collect()}
     assert got == {"迈克尔": 3, "Zoë": 2, "zoë": 2}
+
+
+def test_line_separator_after_a_space_is_a_token(spark, tables):
+    folder = tables({"documents": [(1, "foo \u2028", "en", "s", 5)]})
+    assert [r.word for r in texts.document_tokens(spark, folder).orderBy("position").collect()] == ["foo", "\u2028"]

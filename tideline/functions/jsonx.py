@@ -31,7 +31,7 @@ def get(v: Column, path: str, dtype: str) -> Column:
 
 def integral(v: Column, path: str, dtype: str = "long") -> Column:
     """The field as ``dtype`` when it holds an integral number (bare or quoted), else null."""
-    d = F.try_variant_get(v, path, "decimal(38,6)")
+    d = F.try_variant_get(v, path, "decimal(38,18)")
     return F.when(d == F.floor(d), d.try_cast(dtype))
 
 

@@ -19,7 +19,7 @@ def java_split(text: Column, sep_class: str) -> Column:
 
     Empty text gives one empty token; text made only of separators gives none; null gives null.
     """
-    stripped = F.regexp_replace(text, f"{sep_class}+$", "")
+    stripped = F.regexp_replace(text, rf"{sep_class}+\z", "")
     return (F.when(text.isNull(), F.lit(None))
             .when(text == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))

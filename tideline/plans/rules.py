@@ -51,21 +51,21 @@ def _sql_list(values) -> str:
 
 def _java_split_sql(text: str, sep_regex: str) -> str:
     """SQL for Java's split of ``text`` at regex ``sep_regex`` (trailing empty fields dropped)."""
-    stripped = f"regexp_replace({text}, '({sep_regex})+$', '')"
+    stripped = rf"regexp_replace({text}, r'({sep_regex})+\z', '')"
     return (f"CASE WHEN {text} IS NULL THEN NULL WHEN {text} = '' THEN array('') "
             f"WHEN {stripped} = '' THEN CAST(array() AS array<string>) "
             f"ELSE split({stripped}, '{sep_regex}', -1) END")
 
 
 def _json_int(path: str, dtype: str) -> str:
-    d = f"try_variant_get(_json, '{path}', 'decimal(38,6)')"
+    d = f"try_variant_get(_json, '{path}', 'decimal(38,18)')"
     return f"CASE WHEN {d} = floor({d}) THEN try_cast({d} AS {dtype}) END"
 
 
-def parse_rule_lines(lines: DataFrame) -> DataFrame:
+def parse_rule_lines(lines: DataFrame, with_line: bool = False) -> DataFrame:
     """Check every rule line; accepted rows carry the command, rejected rows a reason.
 
-    Columns: seq, received_at, accepted, reason and the command fields. A line starting
+    Columns: seq, received_at, accepted, reason, the command fields and, if asked for, the line. A line starting
     with ``{`` is JSON with enum names; any other line must have nine comma fields.
     """
     ops = " ".join(f"WHEN _t6 = '{sym}' THEN '{name}'" for sym, name in SYMBOL_OPERATORS.items())
@@ -81,7 +81,7 @@ def parse_rule_lines(lines: DataFrame) -> DataFrame:
         f"CASE WHEN NOT coalesce(startswith(line, '{{'), false) THEN {_java_split_sql('line', ',')} END AS _f")
     staged = staged.selectExpr("*", "size(coalesce(_f, array())) AS _nf",
                                *[f"regexp_replace(get(_f, {i}), '[()]', '') AS _t{i}" for i in range(9)])
-    text_id_ok = f"coalesce(_t0 RLIKE '{INTEGER_TEXT}' AND try_cast(_t0 AS int) IS NOT NULL, false)"
+    text_id_ok = f"coalesce(_t0 RLIKE r'{INTEGER_TEXT}' AND try_cast(_t0 AS int) IS NOT NULL, false)"
     json_keys = "try_variant_get(_json, '$.groupingKeyNames', 'array<string>')"
     fields = {
         "parsed": ("coalesce(startswith(schema_of_variant(_json), 'OBJECT'), false)", "coalesce(_nf = 9, false)"),
@@ -99,9 +99,9 @@ def parse_rule_lines(lines: DataFrame) -> DataFrame:
         "aggregator": ("try_variant_get(_json, '$.aggregatorFunctionType', 'string')", "upper(_t5)"),
         "limit_operator": ("try_variant_get(_json, '$.limitOperatorType', 'string')", f"CASE {ops} END"),
         "limit_value": ("try_variant_get(_json, '$.limit', 'decimal(38,6)')",
-                        f"CASE WHEN _t7 RLIKE '{DECIMAL_TEXT}' THEN try_cast(_t7 AS decimal(38,6)) END"),
+                        f"CASE WHEN _t7 RLIKE r'{DECIMAL_TEXT}' THEN try_cast(_t7 AS decimal(38,6)) END"),
         "window_minutes": (_json_int("$.windowMinutes", "int"),
-                           f"CASE WHEN _t8 RLIKE '{INTEGER_TEXT}' THEN try_cast(_t8 AS int) END"),
+                           f"CASE WHEN _t8 RLIKE r'{INTEGER_TEXT}' THEN try_cast(_t8 AS int) END"),
     }
     d = staged.selectExpr("seq", "received_at", "line", "_is_json",
                           *[f"CASE WHEN _is_json THEN {j} ELSE {t} END AS _{k}" for k, (j, t) in fields.items()])
@@ -135,7 +135,8 @@ def parse_rule_lines(lines: DataFrame) -> DataFrame:
         "limit_operator": cmd, "limit_value": cmd, "window_minutes": cmd,
     }
     return d.selectExpr("seq", "received_at", "accepted", "reason",
-                        *[f"CASE WHEN {cond} THEN _{k} END AS {k}" for k, cond in keep.items()])
+                        *[f"CASE WHEN {cond} THEN _{k} END AS {k}" for k, cond in keep.items()],
+                        *(["line"] if with_line else []))
 
 
 def rule_commands(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,10 +146,10 @@ def rule_commands(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`rule_commands`; rejected lines are also written, with reasons, to a quarantine folder."""
-    parsed = rule_commands(spark, folder)
-    parsed.where(~F.col("accepted")).select("seq", "received_at", "reason").write.mode("errorifexists").parquet(
+    parsed = parse_rule_lines(read_table(spark, folder, "rule_feed"), with_line=True)
+    parsed.where(~F.col("accepted")).select("seq", "received_at", "reason", "line").write.mode("errorifexists").parquet(
         new_run_dir(spark, "rule-feed-rejected"))
-    return parsed
+    return parsed.drop("line")
 
 
 # -- versions ------------------------------------------------------------------------------------
@@ -350,7 +351,7 @@ def run_rules_engine(spark: SparkSession, folder: str, out: str) -> DataFrame:
     (current-rules exports, JSON) and ``rejected_rules`` (rule lines that failed ingest, with
     reasons). Returns the alert rows.
     """
-    commands = rule_commands(spark, folder).persist()
+    commands = parse_rule_lines(read_table(spark, folder, "rule_feed"), with_line=True).persist()
     versions = versions_of(commands).persist()
     fanned = fan_out(read_table(spark, folder, "payments"), versions, clear_epochs(commands))
     ev = evaluate_rules(fanned).persist()
@@ -360,7 +361,7 @@ def run_rules_engine(spark: SparkSession, folder: str, out: str) -> DataFrame:
     alert_messages(alerts, versions).write.mode("errorifexists").text(f"{out}/alerts")
     exports = exports_of(commands, versions)
     exports.select(F.to_json(F.struct("*")).alias("value")).write.mode("errorifexists").text(f"{out}/exports")
-    commands.where(~F.col("accepted")).select("seq", "received_at", "reason").write.mode("errorifexists").parquet(
+    commands.where(~F.col("accepted")).select("seq", "received_at", "reason", "line").write.mode("errorifexists").parquet(
         f"{out}/rejected_rules")
     return alerts
 

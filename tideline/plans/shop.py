@@ -124,10 +124,10 @@ PV_MIN_EPOCH_S = 946684800
 PV_MAX_EPOCH_S = 4102444800
 
 
-def parse_pv_lines(lines: DataFrame) -> DataFrame:
+def parse_pv_lines(lines: DataFrame, with_line: bool = False) -> DataFrame:
     """Type space-separated page-view lines: good rows typed, others with a reason."""
-    f = split_fields(F.col("line"), " ")
-    d = lines.withColumn("_f", f)
+    # The fields come out of a generator, so that filters on later columns don't split the line again.
+    d = lines.select("*", F.explode(F.array(split_fields(F.col("line"), " "))).alias("_f"))
     n = F.size(F.coalesce(F.col("_f"), F.array().cast("array<string>")))
 
     def g(i):
@@ -155,6 +155,7 @@ def parse_pv_lines(lines: DataFrame) -> DataFrame:
         typed(as_long(g(2))).alias("category_id"),
         typed(g(3)).alias("behavior"),
         typed(F.timestamp_seconds(as_long(g(4)))).alias("event_time"),
+        *(["line"] if with_line else []),
     )
 
 
@@ -169,10 +170,14 @@ def pv_window_counts(good: DataFrame) -> DataFrame:
 
 
 def user_pv_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Page views per user per ten-second window, written to a table keyed by (time, user_id)."""
-    parsed = pv_line_ingest(spark, folder)
-    good = parsed.where("ok")
-    counts = pv_window_counts(good)
+    """Page views per user per ten-second window, written to a table keyed by (time, user_id).
+
+    Malformed lines are written, with their text and reason, to a quarantine folder.
+    """
+    parsed = parse_pv_lines(read_table(spark, folder, "pv_lines"), with_line=True)
+    parsed.where(~F.col("ok")).select("line_no", "line", "reason").write.mode("errorifexists").parquet(
+        new_run_dir(spark, "pv-lines-rejected"))
+    counts = pv_window_counts(parsed.where("ok"))
     return write_keyed(spark, counts, new_run_dir(spark, "user-pv"), ["time", "user_id"])
 
 
