@@ -99,3 +99,8 @@ def test_json_export_round_trip(spark, sf0001):
     for m in list(msgs.values())[:200]:
         keys = list(m)
         assert keys == [k for k in order if k in m]
+
+
+def test_payments_arriving_together_are_not_late_for_each_other(spark, tables):
+    folder = tables({"payments": [pay(0, 1, "1.00", 100, 90, tid=5), pay(1, 1, "2.00", 100, 10, tid=5)]})
+    assert P.late_payments(spark, folder).collect() == []

@@ -119,3 +119,17 @@ def test_range_frames_brute_force(cands, queries):
         assert r["rows"][k] == m.sum() and r["n"][k] == mv.sum() and r["sum"][k] == v[mv].sum()
         if mv.any():
             assert r["min"][k] == v[mv].min() and r["max"][k] == v[mv].max()
+
+
+def test_limits_with_spaces_are_rejected(spark, tables):
+    line = "1,(active),(payee_id),,(payment_amount),(sum),(>),({}),(1)"
+    folder = tables({"rule_feed": feed([line.format(x) for x in ("20", "20 ", " 20", "2.5")])})
+    got = R.rule_feed_ingest(spark, folder).orderBy("seq").collect()
+    assert [r.accepted for r in got] == [True, False, False, True]
+
+
+def test_large_amounts_stay_exact_beside_null_amounts(spark, tables):
+    big = Decimal("90071992547409.93")
+    folder = tables({"payments": [(1, T0, 7, None, big, "CRD", T0), (2, T0, 7, 3, None, "CRD", T0)]})
+    got = R.candidate_rule_backtest(spark, folder).collect()
+    assert {r.triggering_value for r in got} == {big}
