@@ -66,3 +66,14 @@ def test_late_rows_example(spark, tables):
     folder = tables({"user_behavior": [(i, 1, 1, 1, "pv", t) for i, t in enumerate(ts)]})
     got = [(r.line_no, r.watermark, r.lateness_s) for r in shop.late_behavior_rows(spark, folder).orderBy("line_no").collect()]
     assert got == [(2, 105, 2), (4, 110, 20)]
+
+
+def test_hot_items_approx_ranks_a_window_of_equally_rare_items(spark, tables):
+    folder = tables({"user_behavior": [(i, 1, i, 1, "pv", 1_793_577_600) for i in range(5000)]})
+    got = shop.hot_items_approx(spark, folder).collect()
+    assert len(got) == 36 and {r.rank for r in got} == {1, 2, 3}
+
+
+def test_page_view_time_with_line_end_is_rejected(spark, tables):
+    folder = tables({"pv_lines": [(0, "u 1 2 pv 1793577600"), (1, "u 1 2 pv 1793577600\r")]})
+    assert {r.line_no: r.ok for r in shop.pv_line_ingest(spark, folder).collect()} == {0: True, 1: False}

@@ -25,8 +25,8 @@ def split_into_files(spark, folder, name, order, parts, target):
     numbered.unpersist()
 
 
-def stream_twice(spark, folder, name, tmp, build):
-    """Run the stream over the first half of the files, stop, add the rest, restart."""
+def stream_twice(spark, folder, name, tmp, build, between=lambda: None):
+    """Run the stream over the first half of the files, stop, call ``between``, add the rest, restart."""
     src = f"{tmp}/src"
     part_dir = f"{tmp}/parts"
     os.makedirs(src)
@@ -35,6 +35,7 @@ def stream_twice(spark, folder, name, tmp, build):
     for f in files[:3]:
         os.rename(f"{part_dir}/{f}", f"{src}/{f}")
     jobs.run_to_end(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
+    between()
     for f in files[3:]:
         os.rename(f"{part_dir}/{f}", f"{src}/{f}")
     jobs.run_to_end(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
@@ -72,8 +73,7 @@ def test_sales_report_stream_equals_batch(spark, folder, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["customer_name", "created_date"], jobs.REPORT_STATE_SCHEMA)
     ck = str(tmp_path / "ck")
     stream_twice(spark, folder, "sales_binlog", str(tmp_path), lambda s: jobs.sales_daily_report_stream(s, table, ck))
-    got = table.read().select("customer_name", "total_amount", "created_date")
-    assert rows(got) == rows(sales.sales_daily_report(spark, folder))
+    assert rows(jobs.sales_report(table)) == rows(sales.sales_daily_report(spark, folder))
 
 
 def test_loan_stream_equals_batch(spark, folder, tmp_path):
@@ -93,10 +93,9 @@ def test_hot_items_stream_matches_sql(spark, folder, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path / "t"), jobs.HOT_KEYS, jobs.HOT_STATE_SCHEMA)
     ck = str(tmp_path / "ck")
-    stream_twice(spark, folder, "user_behavior", str(tmp_path), lambda s: jobs.hot_items_stream(s, table, ck))
-    jobs.close_hot_items(table)
-    got = table.read().where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
-    ok, msg = compare(got, folder, shop.HOT_ITEMS_STREAM_SQL)
+    stream_twice(spark, folder, "user_behavior", str(tmp_path), lambda s: jobs.hot_items_stream(s, table, ck),
+                 lambda: jobs.hot_items_so_far(table).collect())
+    ok, msg = compare(jobs.hot_items_so_far(table), folder, shop.HOT_ITEMS_STREAM_SQL)
     assert ok, msg
 
 
@@ -105,10 +104,10 @@ def test_order_match_stream_matches_model(spark, folder, tmp_path):
 
     table = KeyedTable(spark, str(tmp_path / "t"), jobs.MATCH_KEYS, jobs.MATCH_STATE_SCHEMA)
     ck = str(tmp_path / "ck")
-    stream_twice(spark, folder, "order_feed", str(tmp_path), lambda s: jobs.order_match_stream(s, table, ck))
-    jobs.close_order_match(table)
+    stream_twice(spark, folder, "order_feed", str(tmp_path), lambda s: jobs.order_match_stream(s, table, ck),
+                 lambda: jobs.order_matches_so_far(table).collect())
     got = sorted(((r.order_id, r.status, r.big_msg_offset, r.small_msg_offset)
-                  for r in table.read().where(F.col("kind") == "out").collect()), key=repr)
+                  for r in jobs.order_matches_so_far(table).collect()), key=repr)
     assert got == sorted(order_match_stream_expected(folder), key=repr)
 
 
@@ -124,7 +123,4 @@ def test_rule_alerts_stream_equals_batch(spark, sf0001, tmp_path):
         q = jobs.rule_alerts_stream(read_table_stream(spark, src, "payments", 1),
                                     read_table_stream(spark, src, "rule_feed", 1), table, out, ck)
         jobs.run_to_end(q)
-    jobs.close_rule_alerts(table, out)
-    batch = rules.rule_alerts(spark, sf0001)
-    got = spark.read.schema(batch.schema).parquet(f"{out}/batch=*")
-    assert rows(got) == rows(batch)
+    assert rows(jobs.rule_alerts_so_far(table, out)) == rows(rules.rule_alerts(spark, sf0001))

@@ -7,7 +7,10 @@ import pytest
 
 from tideline.plans import loans, sales
 from tideline.sources.keyed import KeyedTable
+from tideline.sources.tables import read_table_stream
+from tideline.streaming import jobs
 from tideline.testing.oracle import compare
+from tests.test_streaming import split_into_files
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 11, 2, tzinfo=UTC)
@@ -83,3 +86,14 @@ def test_sales_leaderboard_against_sql(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
     ok, msg = compare(sales.sales_org_leaderboard(spark, folder), folder, sales.SALES_ORG_LEADERBOARD_SQL)
     assert ok, msg
+
+
+def test_sales_stream_keeps_the_total_of_a_group_without_rows(spark, tables, tmp_path):
+    msgs = [canal(0, "INSERT", [row(1, "A", "3.00")]), canal(1, "DELETE", [row(1, "A", "1.00")]),
+            canal(2, "INSERT", [row(2, "A", "4.00")])]
+    table = KeyedTable(spark, str(tmp_path / "t"), ["customer_name", "created_date"], jobs.REPORT_STATE_SCHEMA)
+    src = str(tmp_path / "src")
+    split_into_files(spark, tables({"sales_binlog": msgs}), "sales_binlog", ["binlog_offset"], 3, src)
+    jobs.run_to_end(jobs.sales_daily_report_stream(
+        read_table_stream(spark, src, "sales_binlog", max_files_per_trigger=1), table, str(tmp_path / "ck")))
+    assert [r.total_amount for r in jobs.sales_report(table).collect()] == [Decimal("6.00")]

@@ -2,7 +2,8 @@
 
 Each map task counts its own rows exactly, then keeps per window only the
 ``k`` largest counts, each lowered by the (k+1)-th largest (a Misra-Gries
-summary). Summaries merge by adding counts and pruning again, and the
+summary). Items lowered to 0 stay, so a window of equally rare items has a
+top as well. Summaries merge by adding counts and pruning again, and the
 lowering applied on the way is carried as ``slack``. The true count of every
 item lies in [estimate, estimate + slack], and slack <= N / (k + 1) for a
 window of N rows. Only ``k`` entries per window and task cross the shuffle,
@@ -30,13 +31,12 @@ def _partial_summaries(k: int, size_s: int, slide_s: int):
     spans = size_s // slide_s
 
     def run(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        # Batches are counted one by one: what is held are counts, not rows.
+        counts = [pd.DataFrame({"pane": b["t"].to_numpy() // slide_s, "item": b["item"].to_numpy()})
+                  .groupby(["pane", "item"], sort=False).size().rename("c").reset_index() for b in batches if len(b)]
+        if not counts:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        pane = pdf["t"].to_numpy() // slide_s
-        local = (pd.DataFrame({"pane": pane, "item": pdf["item"].to_numpy()})
-                 .groupby(["pane", "item"], sort=False).size().rename("c").reset_index())
+        local = pd.concat(counts).groupby(["pane", "item"], sort=False)["c"].sum().reset_index()
         ends = np.repeat(local["pane"].to_numpy(), spans) + np.tile(np.arange(1, spans + 1), len(local))
         per_window = (pd.DataFrame({"we": ends * slide_s,
                                     "item": np.repeat(local["item"].to_numpy(), spans),
@@ -49,7 +49,6 @@ def _partial_summaries(k: int, size_s: int, slide_s: int):
         dec = cut.reindex(totals.index).fillna(0).astype("int64")
         kept = per_window[per_window["r"] < k].copy()
         kept["c"] = kept["c"] - dec.reindex(kept["we"]).to_numpy()
-        kept = kept[kept["c"] > 0]
         yield pd.DataFrame({"window_end_s": kept["we"].astype("int64"), "item": kept["item"].astype("int64"),
                             "cnt": kept["c"].astype("int64"), "slack": 0, "rows": 0})
         yield pd.DataFrame({"window_end_s": totals.index.astype("int64"), "item": None,
@@ -74,8 +73,7 @@ def sliding_top_items(df: DataFrame, ts: str, item: str, size_s: int, slide_s: i
     cut = ranked.where(F.col("_r") == k + 1).select("window_end_s", F.col("cnt").alias("_cut"))
     kept = (ranked.where(F.col("_r") <= k)
             .join(cut, "window_end_s", "left")
-            .withColumn("cnt", F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0)))
-            .where(F.col("cnt") > 0))
+            .withColumn("cnt", F.col("cnt") - F.coalesce(F.col("_cut"), F.lit(0))))
     merged = (kept.join(meta, "window_end_s")
               .withColumn("slack", F.col("slack") + F.coalesce(F.col("_cut"), F.lit(0))))
     upper: Column = (F.col("cnt") + F.col("slack")).cast("long")

@@ -56,7 +56,7 @@ def sales_daily_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     table = KeyedTable(spark, f"{run}/table", ["customer_name", "created_date"], jobs.REPORT_STATE_SCHEMA)
     q = jobs.sales_daily_report_stream(read_table_stream(spark, folder, "sales_binlog"), table, f"{run}/checkpoint")
     jobs.run_to_end(q)
-    return table.read().select("customer_name", "total_amount", "created_date")
+    return jobs.sales_report(table)
 
 
 def order_city_detail_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +69,12 @@ def order_city_detail_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Hot items over the click log read as a stream; windows still open at the end are closed."""
+    """Hot items over the click log read as a stream; windows still open at the end are ranked too."""
     run = new_run_dir(spark, "hot-items-stream")
     table = KeyedTable(spark, f"{run}/table", jobs.HOT_KEYS, jobs.HOT_STATE_SCHEMA)
     q = jobs.hot_items_stream(read_table_stream(spark, folder, "user_behavior"), table, f"{run}/checkpoint")
     jobs.run_to_end(q)
-    jobs.close_hot_items(table)
-    return table.read().where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
+    return jobs.hot_items_so_far(table)
 
 
 def order_match_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,28 +83,21 @@ def order_match_stream(spark: SparkSession, folder: str) -> DataFrame:
     table = KeyedTable(spark, f"{run}/table", jobs.MATCH_KEYS, jobs.MATCH_STATE_SCHEMA)
     q = jobs.order_match_stream(read_table_stream(spark, folder, "order_feed"), table, f"{run}/checkpoint")
     jobs.run_to_end(q)
-    jobs.close_order_match(table)
-    rows = table.read().where(F.col("kind") == "out").select(
-        "order_id", "status", "big_msg_offset", "small_msg_offset", "big_time", "small_time")
-    return orders.route_outputs(spark, rows, F.col("status"), {"main": ["matched", "pending", "superseded"],
+    return orders.route_outputs(spark, jobs.order_matches_so_far(table), F.col("status"), {"main": ["matched", "pending", "superseded"],
                                                               "big_timeout": ["big_timeout"],
                                                               "small_timeout": ["small_timeout"]},
                                 "order-match-stream-out")
 
 
 def rule_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules engine over the payment and rule-command streams; returns every alert written."""
-    from tideline.plans import rules
-
+    """The rules engine over the payment and rule-command streams; returns every alert."""
     run = new_run_dir(spark, "rule-alerts-stream")
     table = KeyedTable(spark, f"{run}/state", jobs._rule_keys(), jobs._rule_state_schema())
     q = jobs.rule_alerts_stream(read_table_stream(spark, folder, "payments"),
                                 read_table_stream(spark, folder, "rule_feed"), table, f"{run}/alerts",
                                 f"{run}/checkpoint")
     jobs.run_to_end(q)
-    jobs.close_rule_alerts(table, f"{run}/alerts")
-    schema = rules.rule_alerts(spark, folder).schema
-    return spark.read.schema(schema).parquet(f"{run}/alerts/batch=*")
+    return jobs.rule_alerts_so_far(table, f"{run}/alerts")
 
 
 def word_count_stream_over(spark: SparkSession, messages: DataFrame) -> DataFrame:

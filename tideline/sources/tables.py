@@ -146,7 +146,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     """Read table ``name`` as a stream of the Parquet files in ``folder`` that carry its name.
 
     A folder of ordered part files, e.g. ``payments-00001.parquet``, is replayed file by file
-    in name order; a single ``payments.parquet`` is one micro-batch.
+    in the order in which the files were written; a single ``payments.parquet`` is one micro-batch.
     """
     schema = SCHEMAS[name]
     if columns is not None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tideline.operators import changelog
+from tideline.operators import changelog, sequence, windows
 from tideline.operators.trailing import _shuffle_partitions
 from tideline.plans import loans, orders, sales, shop, texts
 from tideline.sources.keyed import KeyedTable
@@ -61,13 +62,13 @@ def user_pv_windows_stream(lines: DataFrame, table: KeyedTable, quarantine: str,
 
     No row is dropped as late, so window state is kept for the life of the query.
     """
-    parsed = shop.parse_pv_lines(lines)
+    parsed = shop.parse_pv_lines(lines, with_line=True)
     counts = shop.pv_window_counts(parsed.where("ok"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch_id, upserts=batch)
 
-    bad = (parsed.where(~F.col("ok")).select("line_no", "reason").writeStream.format("parquet")
+    bad = (parsed.where(~F.col("ok")).select("line_no", "line", "reason").writeStream.format("parquet")
            .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/quarantine"))
     bad = bad.trigger(availableNow=True) if available_now else bad.trigger(processingTime="10 seconds")
     bad_query = bad.start()
@@ -234,7 +235,9 @@ def sales_daily_report_stream(binlog: DataFrame, table: KeyedTable, checkpoint:
                               available_now: bool = True) -> StreamingQuery:
     """Keep the daily organisation report current from the change feed; totals, not deltas, are stored.
 
-    A group whose row count returns to 0 is deleted from the table.
+    A group leaves the table once its row count and its total are both back at 0. Until then a
+    group without rows stays, since a later change may count on its total; :func:`sales_report`
+    leaves it out.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = sales.change_rows(batch)
@@ -254,15 +257,21 @@ def sales_daily_report_stream(binlog: DataFrame, table: KeyedTable, checkpoint:
         both = touched.unionByName(delta)
         summed = both.groupBy(*key_cols).agg(F.sum("n").alias("n"), F.sum("_sum").cast("decimal(38,2)").alias("_sum"),
                                              F.sum("_valued").alias("_valued")).persist()
-        live = summed.where(F.col("n") != 0).withColumn(
+        over = (F.col("n") == 0) & (F.coalesce("_valued", F.lit(0)) == 0) & (F.coalesce("_sum", F.lit(0)) == 0)
+        live = summed.where(~over).withColumn(
             "total_amount", F.when(F.col("_valued") != 0, F.col("_sum").try_cast("decimal(16,2)")))
-        gone = summed.where(F.col("n") == 0).select(*key_cols)
+        gone = summed.where(over).select(*key_cols)
         table.merge(batch_id, upserts=live.select(*REPORT_STATE_SCHEMA.fieldNames()), deletes=gone)
         summed.unpersist()
 
     return _start(binlog, checkpoint, sink, "append", available_now)
 
 
+def sales_report(table: KeyedTable) -> DataFrame:
+    """The daily report as it stands in ``table``."""
+    return table.read().where("n != 0").select("customer_name", "total_amount", "created_date")
+
+
 DETAIL_TABLE_SCHEMA = T.StructType(list(orders.DETAIL_SCHEMA.fields) + [T.StructField("_msg_offset", T.LongType())])
 
 
@@ -273,7 +282,7 @@ def order_city_detail_stream(feed: DataFrame, load_cities: Callable[[], DataFram
         good = orders.parse_order_messages(batch).where(
             F.col("ok") & (F.col("topic") == "orders") & F.col("order_id").isNotNull())
         dim = load_cities().select(F.col("id").alias("_city"), F.col("name").alias("city_name"))
-        joined = good.join(F.broadcast(dim), good["city_id"] == dim["_city"])
+        joined = good.join(dim, good["city_id"] == dim["_city"])
         rows = joined.select("order_id", "city_id", "city_name", "goods_id", "user_id", "price",
                              F.unix_millis("create_time").alias("create_time"), F.col("msg_offset").alias("_msg_offset"))
         stored = table.read().join(rows.select("order_id"), "order_id", "left_semi")
@@ -301,10 +310,13 @@ HOT_STATE_SCHEMA = T.StructType([
 HOT_KEYS = ["kind", "window_end", "item_id"]
 
 
-def _hot_items_step(table: KeyedTable, batch_id: int, batch: DataFrame | None, size_s: int, slide_s: int, n: int,
-                    flush: bool = False) -> None:
-    """Apply one micro-batch of click-log lines to the hot-items state table (or close every window)."""
-    from tideline.operators import sequence, windows
+def _ranked_windows(counts: DataFrame, n: int) -> DataFrame:
+    return windows.top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n).select(
+        "window_end", "rank", "item_id", "view_count")
+
+
+def _hot_items_step(table: KeyedTable, batch_id: int, batch: DataFrame, size_s: int, slide_s: int, n: int) -> None:
+    """Apply one micro-batch of click-log lines to the hot-items state table."""
 
     last = table.last_batch()
     if last is not None and batch_id <= last:
@@ -315,34 +327,25 @@ def _hot_items_step(table: KeyedTable, batch_id: int, batch: DataFrame | None, s
     seen_max = prog_row[0][0] if prog_row else None
     counts = state.where(F.col("kind") == "count").select("window_end", "item_id", "view_count")
     spans = size_s // slide_s
-    if batch is not None:
-        rows = batch.select("line_no", "item_id", "behavior", "ts")
-        marked = sequence.running_before(rows, [], [F.col("line_no")], F.floor(F.col("line_no") / 65536),
-                                         F.col("ts"), "max", "_before")
-        wm = F.greatest(F.col("_before"), F.lit(seen_max).cast("long"))
-        ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(spans)),
-                                     lambda i: (F.floor(F.col("ts") / slide_s) + i) * slide_s))
-        pv = (marked.where(F.col("behavior") == "pv").withColumn("_wm", wm)
-              .select("item_id", "_wm", ends.alias("_end_s"))
-              .where(F.col("_wm").isNull() | (F.col("_end_s") > F.col("_wm"))))
-        delta = pv.groupBy(F.timestamp_seconds("_end_s").alias("window_end"), "item_id").agg(
-            F.count(F.lit(1)).alias("view_count"))
-        batch_max = rows.agg(F.max("ts")).collect()[0][0]
-        new_max = max([x for x in (seen_max, batch_max) if x is not None], default=None)
-        counts = counts.unionByName(delta)
-    else:
-        new_max = seen_max
-    merged = counts.groupBy("window_end", "item_id").agg(F.sum("view_count").cast("long").alias("view_count"))
-    if flush:
-        closing = F.lit(True)
-    elif new_max is None:
-        closing = F.lit(False)
-    else:
-        closing = F.unix_seconds("window_end") <= F.lit(new_max)
+    rows = batch.select("line_no", "item_id", "behavior", "ts")
+    marked = sequence.running_before(rows, [], [F.col("line_no")], F.floor(F.col("line_no") / 65536),
+                                     F.col("ts"), "max", "_before")
+    wm = F.greatest(F.col("_before"), F.lit(seen_max).cast("long"))
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(spans)),
+                                 lambda i: (F.floor(F.col("ts") / slide_s) + i) * slide_s))
+    pv = (marked.where(F.col("behavior") == "pv").withColumn("_wm", wm)
+          .select("item_id", "_wm", ends.alias("_end_s"))
+          .where(F.col("_wm").isNull() | (F.col("_end_s") > F.col("_wm"))))
+    delta = pv.groupBy(F.timestamp_seconds("_end_s").alias("window_end"), "item_id").agg(
+        F.count(F.lit(1)).alias("view_count"))
+    batch_max = rows.agg(F.max("ts")).collect()[0][0]
+    new_max = max([x for x in (seen_max, batch_max) if x is not None], default=None)
+    merged = counts.unionByName(delta).groupBy("window_end", "item_id").agg(
+        F.sum("view_count").cast("long").alias("view_count"))
+    closing = F.lit(False) if new_max is None else F.unix_seconds("window_end") <= F.lit(new_max)
     merged = merged.withColumn("_closed", closing).persist()
-    ranked = windows.top_n(merged.where("_closed"), ["window_end"],
-                           [F.col("view_count").desc(), F.col("item_id").asc()], n)
-    ranked_rows = ranked.select(F.lit("ranked").alias("kind"), "window_end", "item_id", "rank", "view_count")
+    ranked_rows = _ranked_windows(merged.where("_closed"), n).select(
+        F.lit("ranked").alias("kind"), "window_end", "item_id", "rank", "view_count")
     open_rows = merged.where(~F.col("_closed")).select(F.lit("count").alias("kind"), "window_end", "item_id",
                                                        F.lit(None).cast("long").alias("rank"), "view_count")
     progress = spark.createDataFrame([("progress", None, None, None, new_max)], HOT_STATE_SCHEMA)
@@ -365,10 +368,14 @@ def hot_items_stream(behavior: DataFrame, table: KeyedTable, checkpoint: str, si
     return _start(behavior, checkpoint, sink, "append", available_now)
 
 
-def close_hot_items(table: KeyedTable, size_s: int = 3600, slide_s: int = 300, n: int = 3) -> None:
-    """End of input: rank every window still open."""
-    last = table.last_batch()
-    _hot_items_step(table, (last if last is not None else -1) + 1, None, size_s, slide_s, n, flush=True)
+def hot_items_so_far(table: KeyedTable, n: int = 3) -> DataFrame:
+    """Every ranking, with windows still open ranked as if the input ended here.
+
+    The table stays as it is, so the stream can go on from its checkpoint.
+    """
+    state = table.read()
+    done = state.where(F.col("kind") == "ranked").select("window_end", "rank", "item_id", "view_count")
+    return done.unionByName(_ranked_windows(state.where(F.col("kind") == "count"), n))
 
 
 # -- reconciliation with event-time timers ------------------------------------------------------------------
@@ -453,10 +460,8 @@ def _slot_machine(timeout_us: int, wm_us: int | None, flush: bool):
     return run
 
 
-def _order_match_step(table: KeyedTable, batch_id: int, batch: DataFrame | None, timeout_s: int,
-                      delays: dict[str, int], flush: bool = False) -> None:
-    from tideline.operators import sequence
-
+def _order_match_step(table: KeyedTable, batch_id: int, batch: DataFrame, timeout_s: int,
+                      delays: dict[str, int]) -> None:
     last = table.last_batch()
     if last is not None and batch_id <= last:
         return
@@ -465,31 +470,30 @@ def _order_match_step(table: KeyedTable, batch_id: int, batch: DataFrame | None,
     prog = {r["side"]: r["event_time"] for r in state.where(F.col("kind") == "progress").collect()}
     events = state.where(F.col("kind") == "event").select(*_EVENT_COLS)
     maxima = dict(prog)
-    if batch is not None:
-        good = orders.parse_order_messages(batch).where(
-            F.col("ok") & F.col("topic").isin("big_order", "small_order")
-            & F.col("order_id").isNotNull() & F.col("create_time").isNotNull())
-        ev = good.select("order_id", F.when(F.col("topic") == "big_order", "big").otherwise("small").alias("side"),
-                         F.col("create_time").alias("event_time"), "msg_offset")
-        for side in ("big", "small"):
-            ev = sequence.running_before(ev, [], [F.col("msg_offset")], F.floor(F.col("msg_offset") / 65536),
-                                         F.when(F.col("side") == side, F.unix_micros("event_time")), "max", f"_{side}")
-        marks = []
-        for side in ("big", "small"):
-            stored = prog.get(side)
-            stored_us = int(stored.timestamp() * 1_000_000) if stored is not None else None
-            before = F.greatest(F.col(f"_{side}"), F.lit(stored_us).cast("long"))
-            marks.append(before - F.lit(delays[side] * 1_000_000))
-        wm = F.when(marks[0].isNotNull() & marks[1].isNotNull(), F.least(*marks))
-        ontime = ev.withColumn("_wm", wm).where(F.col("_wm").isNull() | (F.unix_micros("event_time") >= F.col("_wm")))
-        events = events.unionByName(ontime.select(*_EVENT_COLS[:-1], F.lit(False).alias("waiting")))
-        for r in ev.groupBy("side").agg(F.max("event_time").alias("m")).collect():
-            maxima[r["side"]] = max([x for x in (maxima.get(r["side"]), r["m"]) if x is not None])
+    good = orders.parse_order_messages(batch).where(
+        F.col("ok") & F.col("topic").isin("big_order", "small_order")
+        & F.col("order_id").isNotNull() & F.col("create_time").isNotNull())
+    ev = good.select("order_id", F.when(F.col("topic") == "big_order", "big").otherwise("small").alias("side"),
+                     F.col("create_time").alias("event_time"), "msg_offset")
+    for side in ("big", "small"):
+        ev = sequence.running_before(ev, [], [F.col("msg_offset")], F.floor(F.col("msg_offset") / 65536),
+                                     F.when(F.col("side") == side, F.unix_micros("event_time")), "max", f"_{side}")
+    marks = []
+    for side in ("big", "small"):
+        stored = prog.get(side)
+        stored_us = int(stored.timestamp() * 1_000_000) if stored is not None else None
+        before = F.greatest(F.col(f"_{side}"), F.lit(stored_us).cast("long"))
+        marks.append(before - F.lit(delays[side] * 1_000_000))
+    wm = F.when(marks[0].isNotNull() & marks[1].isNotNull(), F.least(*marks))
+    ontime = ev.withColumn("_wm", wm).where(F.col("_wm").isNull() | (F.unix_micros("event_time") >= F.col("_wm")))
+    events = events.unionByName(ontime.select(*_EVENT_COLS[:-1], F.lit(False).alias("waiting")))
+    for r in ev.groupBy("side").agg(F.max("event_time").alias("m")).collect():
+        maxima[r["side"]] = max([x for x in (maxima.get(r["side"]), r["m"]) if x is not None])
     wm_us = None
     if "big" in maxima and "small" in maxima:
         wm_us = min(int(maxima[s].timestamp() * 1_000_000) - delays[s] * 1_000_000 for s in ("big", "small"))
     processed = events.repartition(_shuffle_partitions(events), "order_id").mapInPandas(
-        _slot_machine(timeout_s * 1_000_000, wm_us, flush), MATCH_STATE_SCHEMA).persist()
+        _slot_machine(timeout_s * 1_000_000, wm_us, False), MATCH_STATE_SCHEMA).persist()
     old_events = state.where(F.col("kind") == "event").select(*MATCH_KEYS)
     kept_events = processed.where(F.col("kind") == "event").select(*MATCH_KEYS)
     gone = old_events.join(kept_events.select("order_id", "msg_offset"), ["order_id", "msg_offset"], "left_anti")
@@ -517,11 +521,17 @@ def order_match_stream(feed: DataFrame, table: KeyedTable, checkpoint: str, time
     return _start(feed, checkpoint, sink, "append", available_now)
 
 
-def close_order_match(table: KeyedTable, timeout_s: int = 60) -> None:
-    """End of input: process every buffered event and time out every waiting one."""
-    last = table.last_batch()
-    _order_match_step(table, (last if last is not None else -1) + 1, None, timeout_s,
-                      {"big": 60, "small": 10}, flush=True)
+def order_matches_so_far(table: KeyedTable, timeout_s: int = 60) -> DataFrame:
+    """Every outcome, with buffered events matched and waiting ones timed out as if the input ended here.
+
+    The table stays as it is, so the stream can go on from its checkpoint.
+    """
+    state = table.read()
+    events = state.where(F.col("kind") == "event").select(*_EVENT_COLS)
+    rest = events.repartition(_shuffle_partitions(events), "order_id").mapInPandas(
+        _slot_machine(timeout_s * 1_000_000, None, True), MATCH_STATE_SCHEMA)
+    return state.unionByName(rest).where(F.col("kind") == "out").select(
+        "order_id", "status", "big_msg_offset", "small_msg_offset", "big_time", "small_time")
 
 
 # -- dynamic rules over two streams ---------------------------------------------------------------------
@@ -540,74 +550,64 @@ def _rule_keys() -> list[str]:
     return ["kind", "seq", *PAYMENTS.fieldNames(), "copy_no"]
 
 
-def _rules_step(table: KeyedTable, out_root: str, batch_id: int, payments: DataFrame | None,
-                rule_lines: DataFrame | None, flush: bool = False) -> None:
+def _alerts_of(state: DataFrame, due: DataFrame, rule_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Alerts that the payments ``due`` raise over the history in ``state``, with the commands and rule versions."""
+    from tideline.plans import rules
+
+    log = state.where(F.col("kind") == "pay").select(*due.columns).withColumn("_new", F.lit(False))
+    commands = rules.parse_rule_lines(rule_lines)
+    versions = rules.versions_of(commands)
+    fanned = rules.fan_out(log.unionByName(due.withColumn("_new", F.lit(True))), versions, rules.clear_epochs(commands))
+    alerts = rules.evaluate_rules(fanned, emit="_new").where("violated").select(*rules.ALERT_COLUMNS)
+    return alerts, commands, versions
+
+
+def _rules_step(table: KeyedTable, out_root: str, batch_id: int, payments: DataFrame, rule_lines: DataFrame) -> None:
     from tideline.plans import rules
     from tideline.sources.tables import PAYMENTS
 
     last = table.last_batch()
     if last is not None and batch_id <= last:
         return
-    spark = table.spark
     schema = _rule_state_schema()
     pay_cols = PAYMENTS.fieldNames()
     state = table.read().persist()
     known_rules = state.where(F.col("kind") == "rule").select("seq", "received_at", "line")
-    new_rules = (rule_lines.select("seq", "received_at", "line").join(known_rules.select("seq"), "seq", "left_anti")
-                 if rule_lines is not None else None)
-    all_rules = known_rules.unionByName(new_rules) if new_rules is not None else known_rules
+    new_rules = rule_lines.select("seq", "received_at", "line").join(known_rules.select("seq"), "seq", "left_anti")
+    all_rules = known_rules.unionByName(new_rules)
     progress = all_rules.agg(F.max("received_at")).collect()[0][0]
-    pending = state.where(F.col("kind") == "pending").select(*pay_cols, "copy_no")
-    if payments is not None:
-        # Exact copies are told apart by a copy number that continues across micro-batches.
-        prior = (state.where(F.col("kind").isin("pending", "pay")).groupBy(*pay_cols)
-                 .agg(F.max("copy_no").alias("_prior")))
-        fresh = payments.select(*pay_cols).withColumn(
-            "_n", F.row_number().over(Window.partitionBy(*pay_cols).orderBy(F.lit(1))))
-        cond = None
-        for c in pay_cols:
-            e = fresh[c].eqNullSafe(prior[c])
-            cond = e if cond is None else cond & e
-        fresh = (fresh.join(prior, cond, "left")
-                 .select(*[fresh[c] for c in pay_cols],
-                         (F.coalesce(prior["_prior"], F.lit(0)) + fresh["_n"]).cast("long").alias("copy_no")))
-        pending = pending.unionByName(fresh)
-    if flush:
-        final = pending
-    elif progress is None:
-        final = pending.where(F.lit(False))
-    else:
-        final = pending.where(F.col("ingestion_time") <= F.lit(progress))
-    final = final.persist()
-    still = pending.exceptAll(final)
-    log = state.where(F.col("kind") == "pay").select(*pay_cols, "copy_no").withColumn("_new", F.lit(False))
-    evaluated = log.unionByName(final.withColumn("_new", F.lit(True)))
-    commands = rules.parse_rule_lines(all_rules)
-    versions = rules.versions_of(commands)
-    fanned = rules.fan_out(evaluated, versions, rules.clear_epochs(commands)).persist()
-    alerts = rules.evaluate_rules(fanned, emit="_new").where("violated").select(*rules.ALERT_COLUMNS).persist()
+    # Exact copies are told apart by a copy number that continues across micro-batches.
+    prior = (state.where(F.col("kind").isin("pending", "pay")).groupBy(*pay_cols)
+             .agg(F.max("copy_no").alias("_prior")))
+    fresh = payments.select(*pay_cols).withColumn(
+        "_n", F.row_number().over(Window.partitionBy(*pay_cols).orderBy(F.lit(1))))
+    same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(prior[c]) for c in pay_cols])
+    fresh = (fresh.join(prior, same, "left")
+             .select(*[fresh[c] for c in pay_cols],
+                     (F.coalesce(prior["_prior"], F.lit(0)) + fresh["_n"]).cast("long").alias("copy_no")))
+    pending = state.where(F.col("kind") == "pending").select(*pay_cols, "copy_no").unionByName(fresh)
+    # More rule lines may still come with the last arrival time seen.
+    due = pending.where(F.col("ingestion_time") < F.lit(progress).cast("timestamp")).persist()
+    still = pending.exceptAll(due)
+    alerts, commands, versions = _alerts_of(state, due, all_rules)
+    alerts = alerts.persist()
     alerts.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id:012d}")
     rules.alert_messages(alerts, versions).write.mode("overwrite").text(
         f"{out_root}_messages/batch={batch_id:012d}")
-    if new_rules is not None:
-        fresh_exports = rules.exports_of(commands, versions).join(
-            new_rules.select(F.col("seq").alias("export_seq")), "export_seq", "left_semi")
-        fresh_exports.select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(
-            f"{out_root}_exports/batch={batch_id:012d}")
+    fresh_exports = rules.exports_of(commands, versions).join(
+        new_rules.select(F.col("seq").alias("export_seq")), "export_seq", "left_semi")
+    fresh_exports.select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(
+        f"{out_root}_exports/batch={batch_id:012d}")
     alerts.unpersist()
-    fanned.unpersist()
 
     def as_state(df: DataFrame, kind: str) -> DataFrame:
         cols = {f.name: (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)) for f in schema.fields}
         cols["kind"] = F.lit(kind)
         return df.select(*[cols[f.name].alias(f.name) for f in schema.fields])
 
-    upserts = as_state(final, "pay").unionByName(as_state(still, "pending"))
-    if new_rules is not None:
-        upserts = upserts.unionByName(as_state(new_rules, "rule"))
-    deletes = as_state(final, "pending").select(*_rule_keys())
-    table.merge(batch_id, upserts=upserts, deletes=deletes)
-    final.unpersist()
+    upserts = as_state(due, "pay").unionByName(as_state(still, "pending")).unionByName(as_state(new_rules, "rule"))
+    table.merge(batch_id, upserts=upserts, deletes=as_state(due, "pending").select(*_rule_keys()))
+    due.unpersist()
     state.unpersist()
 
 
@@ -615,8 +615,7 @@ def rule_alerts_stream(payments: DataFrame, rule_lines: DataFrame, table: KeyedT
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Dynamic rules over the payment and rule-command streams, alerts written per micro-batch.
 
-    A payment is evaluated once the rule stream has reached its ingestion time (or at the
-    end of input), so every rule version in force at its arrival is known. A 500 ms
+    A payment is evaluated once the rule stream has passed its ingestion time, so every rule version in force at its arrival is known. A 500 ms
     bounded-disorder watermark is declared on event time; late payments are still evaluated.
     Alert rows go to ``out_root/batch=<id>``, the same alerts as nested JSON messages to
     ``out_root_messages`` and the answers to EXPORT_RULES_CURRENT commands to ``out_root_exports``
@@ -640,7 +639,14 @@ def rule_alerts_stream(payments: DataFrame, rule_lines: DataFrame, table: KeyedT
     return _start(both, checkpoint, sink, "append", available_now)
 
 
-def close_rule_alerts(table: KeyedTable, out_root: str) -> None:
-    """End of input: evaluate every payment still waiting for the rule stream."""
-    last = table.last_batch()
-    _rules_step(table, out_root, (last if last is not None else -1) + 1, None, None, flush=True)
+def rule_alerts_so_far(table: KeyedTable, out_root: str) -> DataFrame:
+    """Every alert written, and those of payments that wait for the rule stream as if it ended here.
+
+    The table stays as it is, so the stream can go on from its checkpoint.
+    """
+    from tideline.sources.tables import PAYMENTS
+
+    state = table.read()
+    waiting = state.where(F.col("kind") == "pending").select(*PAYMENTS.fieldNames(), "copy_no")
+    rest, _, _ = _alerts_of(state, waiting, state.where(F.col("kind") == "rule").select("seq", "received_at", "line"))
+    return table.spark.read.schema(rest.schema).parquet(f"{out_root}/batch=*").unionByName(rest)
