@@ -174,3 +174,14 @@ def test_page_text_without_template(spark):
     rows += [(20, None, None), (21, "http://other/", ""), (22, "http://other/", "<nav>m</nav><article><header><h1>T</h1></header>a\n b</article>c")]
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "Text 3 & more\n\nend here 3" and got[20] == got[21] == "" and got[22] == "T\n\na b"
+
+
+def texts_of(spark, pages: list[str], host: str = "http://host") -> list[str]:
+    """The main texts of pages of one host, in their order."""
+    rows = spark.createDataFrame([(k, f"{host}/{k}", x) for k, x in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_text(rows).orderBy("page_id").collect()]
+
+
+def test_wrapped_articles_stay(spark):
+    pages = [f"<body><div class='content'><article><p>Story {k}</article></div></body>" for k in range(12)]
+    assert texts_of(spark, pages) == [f"Story {k}" for k in range(12)]

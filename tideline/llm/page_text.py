@@ -87,18 +87,18 @@ class Page(HTMLParser):
             if tag in BLOCKS:
                 self.end_block()
             self.open.pop()
-            if content or tag in ("html", "body", "head"):
+            if tag in ("html", "body", "head"):
                 continue
             whole = hashlib.md5("\x00".join(parts).encode("utf-8", "replace")).hexdigest()[:16]
             if self.open:
                 self.open[-1][3].append(whole)
-            if tag in BLOCKS:
+            if tag in BLOCKS and not content:
                 self.subtrees.add(whole)
                 if whole in self.template:
-                    del self.blocks[before:]
+                    self.blocks[before:] = [x for x in self.blocks[before:] if x[0]]
 
     def handle_data(self, data: str) -> None:
-        if self.open and not self.open[-1][2]:
+        if self.open:
             self.open[-1][3].append(data)
         if not (self.open and self.open[-1][1]):
             self.words.append(data)
