@@ -173,7 +173,7 @@ def test_page_text_without_template(spark):
     rows = [(k, f"http://Host/{k}", f"<body><div><b>Our</b> shop</div><p>Text {k} &amp; more<p>end<br>here {k}<div class='ad'>buy</div>") for k in range(12)]
     rows += [(20, None, None), (21, "http://other/", ""), (22, "http://other/", "<nav>m</nav><article><header><h1>T</h1></header>a\n b</article>c")]
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Text 3 & more\n\nend here 3" and got[20] == got[21] == "" and got[22] == "T\n\na b"
+    assert got[3] == "Text 3 & more\n\nend here 3" and got[20] == got[21] == "" and got[22] == "T\n\na b\n\nc"
 
 
 def texts_of(spark, pages: list[str], host: str = "http://host") -> list[str]:
@@ -185,3 +185,10 @@ def texts_of(spark, pages: list[str], host: str = "http://host") -> list[str]:
 def test_wrapped_articles_stay(spark):
     pages = [f"<body><div class='content'><article><p>Story {k}</article></div></body>" for k in range(12)]
     assert texts_of(spark, pages) == [f"Story {k}" for k in range(12)]
+
+
+def test_repeated_boxes_go_and_text_beside_articles_stays(spark):
+    pages = [f"<body><main><p>Story {k}<div>Read our other stories</div><table><tr><td>Yes<td>{k}</table></main></body>" for k in range(12)]
+    assert texts_of(spark, pages) == [f"Story {k}\n\nYes\n\n{k}" for k in range(12)]
+    pages = [f"<body><div><p>Long story {k}</div><article>Teaser {k}</article></body>" for k in range(12)]
+    assert texts_of(spark, pages) == [f"Long story {k}\n\nTeaser {k}" for k in range(12)]

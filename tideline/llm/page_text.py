@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element outside the article is hashed with all that it holds. Spark counts on how many
+Every element is hashed with all that it holds, in articles too. Spark counts on how many
 pages of a host each such subtree occurs; subtrees on many of them are the site's template and
 are deleted. Parts that differ from page to page but say what they are, such as menus, footers
 and adverts, are left out by their tags, roles and class names.
@@ -26,6 +26,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 CONTENT = frozenset(("article", "main"))
+#: Short ones of these, such as a table cell "Yes", are on many pages by chance: alone they are no template below so many words.
+PIECES = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p summary tbody td tfoot th thead tr".split())
+PIECE_WORDS = 5
 LEFT_OUT = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script select style svg
 template textarea""".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -38,21 +41,24 @@ SPACE = re.compile(r"\s+")
 
 
 class Page(HTMLParser):
-    """Collects the blocks of text of one page, and the hashes of its subtrees outside the article."""
+    """Collects the blocks of text of one page, and the hashes of its subtrees that hold any."""
 
     def __init__(self, template: frozenset[str]):
         super().__init__(convert_charrefs=True)
         self.template, self.subtrees = template, set()
-        self.blocks: list[tuple[bool, str]] = []  # whether in an article, text
+        self.blocks: list[str] = []
         self.words: list[str] = []
-        # Of each open element: tag, left out, in an article, what its subtree's hash is made of, number of blocks before it.
-        self.open: list[tuple[str, bool, bool, list[str], int]] = []
+        self.n_words = self.n_links = 0
+        # Of each open element: tag, left out, in an article, what its subtree's hash is made of, numbers of blocks, words and
+        # links before it.
+        self.open: list[tuple[str, bool, bool, list[str], int, int, int]] = []
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.words)).strip()
         self.words = []
         if text:
-            self.blocks.append((bool(self.open) and self.open[-1][2], text))
+            self.blocks.append(text)
+            self.n_words += text.count(" ") + 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -73,7 +79,8 @@ class Page(HTMLParser):
         out = (out or tag in LEFT_OUT or tag == "header" and not inside or given.get("role", "").lower() in ROLES
                or tag not in ("html", "body") and bool(names & FURNITURE) or "hidden" in given)
         content = inside or tag in CONTENT and not out
-        self.open.append((tag, out, content, [tag, *sorted(names)], len(self.blocks)))
+        self.open.append((tag, out, content, [tag, *sorted(names)], len(self.blocks), self.n_words, self.n_links))
+        self.n_links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
@@ -83,7 +90,7 @@ class Page(HTMLParser):
 
     def close_from(self, k: int) -> None:
         while len(self.open) > k:
-            tag, _, content, parts, before = self.open[-1]
+            tag, _, content, parts, before, words, links = self.open[-1]
             if tag in BLOCKS:
                 self.end_block()
             self.open.pop()
@@ -92,10 +99,12 @@ class Page(HTMLParser):
             whole = hashlib.md5("\x00".join(parts).encode("utf-8", "replace")).hexdigest()[:16]
             if self.open:
                 self.open[-1][3].append(whole)
-            if tag in BLOCKS and not content:
+            words = self.n_words - words
+            menu_item = self.n_links > links and not content
+            if tag in BLOCKS and words and (tag not in PIECES or words >= PIECE_WORDS or menu_item):
                 self.subtrees.add(whole)
                 if whole in self.template:
-                    self.blocks[before:] = [x for x in self.blocks[before:] if x[0]]
+                    del self.blocks[before:]
 
     def handle_data(self, data: str) -> None:
         if self.open:
@@ -105,22 +114,20 @@ class Page(HTMLParser):
 
 
 def read_page(html: str | None, template: frozenset[str] = frozenset()) -> tuple[str, set[str]]:
-    """The main text of a page, and the hashes of its subtrees outside the article.
+    """The main text of a page, and the hashes of its subtrees.
 
-    If the page has an ``article`` or ``main`` element, only what lies within counts. Null and
-    empty pages have the empty text; a page that breaks off is read as far as it goes.
+    Null and empty pages have the empty text; a page that breaks off is read as far as it goes.
     """
     page = Page(template)
     page.feed(html or "")
     page.close()
     page.end_block()
     page.close_from(0)
-    only = any(inside for inside, _ in page.blocks)
-    return "\n\n".join(text for inside, text in page.blocks if inside or not only), page.subtrees
+    return "\n\n".join(page.blocks), page.subtrees
 
 
 def subtrees(html: Column) -> Column:
-    """The hashes of the distinct subtrees of a page outside its article."""
+    """The hashes of the distinct subtrees of a page."""
 
     def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
