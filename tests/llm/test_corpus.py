@@ -192,3 +192,10 @@ def test_repeated_boxes_go_and_text_beside_articles_stays(spark):
     assert texts_of(spark, pages) == [f"Story {k}\n\nYes\n\n{k}" for k in range(12)]
     pages = [f"<body><div><p>Long story {k}</div><article>Teaser {k}</article></body>" for k in range(12)]
     assert texts_of(spark, pages) == [f"Long story {k}\n\nTeaser {k}" for k in range(12)]
+
+
+def test_template_does_not_depend_on_the_size_of_a_host(spark):
+    pages = [f"<body><p>Story {k}{'<div>Closed on Sunday</div>' * (k < 12)}</body>" for k in range(200)]
+    assert texts_of(spark, pages) == [f"Story {k}" for k in range(200)]
+    copies = [f"<body><nav>{k}</nav><article><p>One story under many addresses</article></body>" for k in range(12)]
+    assert texts_of(spark, copies) == ["One story under many addresses"] * 12

@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A subtree is template if it is on so many pages of its host, and on so large a share of them.
-PAGES, SHARE = 10, 0.1
-#: The pages of a host meet its template in so many parts, as one host may have a third of all pages.
-PARTS = 64
+from tideline.session import ensure_checkpoint_dir
+
+#: A subtree is template if it is on so many pages of its host that differ in their text.
+PAGES = 10
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure
@@ -40,12 +40,17 @@ NAME_PARTS = re.compile(r"[a-z0-9]+")
 SPACE = re.compile(r"\s+")
 
 
+def digest(text: str) -> int:
+    """A stable hash of a text as Spark's long."""
+    return int.from_bytes(hashlib.md5(text.encode("utf-8", "replace")).digest()[:8], "little", signed=True)
+
+
 class Page(HTMLParser):
     """Collects the blocks of text of one page, and the hashes of its subtrees that hold any."""
 
-    def __init__(self, template: frozenset[str]):
+    def __init__(self, template: frozenset[int]):
         super().__init__(convert_charrefs=True)
-        self.template, self.subtrees = template, set()
+        self.template, self.subtrees = template, set[int]()
         self.blocks: list[str] = []
         self.words: list[str] = []
         self.n_words = self.n_links = 0
@@ -96,9 +101,9 @@ class Page(HTMLParser):
             self.open.pop()
             if tag in ("html", "body", "head"):
                 continue
-            whole = hashlib.md5("\x00".join(parts).encode("utf-8", "replace")).hexdigest()[:16]
+            whole = digest("\x00".join(parts))
             if self.open:
-                self.open[-1][3].append(whole)
+                self.open[-1][3].append(str(whole))
             words = self.n_words - words
             menu_item = self.n_links > links and not content
             if tag in BLOCKS and words and (tag not in PIECES or words >= PIECE_WORDS or menu_item):
@@ -113,7 +118,7 @@ class Page(HTMLParser):
             self.words.append(data)
 
 
-def read_page(html: str | None, template: frozenset[str] = frozenset()) -> tuple[str, set[str]]:
+def read_page(html: str | None, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page, and the hashes of its subtrees.
 
     Null and empty pages have the empty text; a page that breaks off is read as far as it goes.
@@ -127,14 +132,15 @@ def read_page(html: str | None, template: frozenset[str] = frozenset()) -> tuple
 
 
 def subtrees(html: Column) -> Column:
-    """The hashes of the distinct subtrees of a page."""
+    """``said``, a hash of all text of a page, and ``found``, the hashes of its distinct subtrees."""
 
-    def each(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def each(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([list(read_page(x)[1]) for x in batch], dtype=object)
+            read = map(read_page, batch)
+            yield pd.DataFrame([(digest(text), list(found)) for text, found in read], columns=["said", "found"])
 
-    each.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(each, "array<string>")(html)
+    each.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(each, "said long, found array<long>")(html)
 
 
 def main_text(html: Column, template: Column) -> Column:
@@ -148,27 +154,27 @@ def main_text(html: Column, template: Column) -> Column:
     return F.pandas_udf(each, "string")(html, template)
 
 
-def extract_text(pages: DataFrame, url: str = "url", html: str = "html", least: int = PAGES, share: float = SHARE) -> DataFrame:
+def extract_text(pages: DataFrame, url: str = "url", html: str = "html", least: int = PAGES) -> DataFrame:
     """All rows of ``pages`` with their main ``text``, which replaces a column of that name.
 
+    A subtree on ``least`` pages of a host is template, however many pages the host has. Pages with
+    the same text count once, so that an article under many addresses is not taken for template.
     Pages whose url is null or has no host are read without a template.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     host = F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1), F.lit("")))
-    rows = pages.withColumn("__host", host)
-    of_host = rows.where("__host is not null").select("__host", subtrees(F.col(html)).alias("found"))
-    # The row without a subtree counts the pages of the host.
-    counts = of_host.select("__host", F.explode(F.concat(F.array(F.lit("")), "found")).alias("subtree")).groupBy(
-        "__host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    template = (counts.groupBy("__host").agg(F.max(F.when(F.col("subtree") == "", F.col("n"))).alias("pages"),
-                                             F.collect_list(F.struct("subtree", "n")).alias("found"))
-                .select(F.col("__host").alias("__of"), F.expr(
-                    f"transform(filter(found, x -> x.subtree != '' and x.n >= {share} * pages), x -> x.subtree)").alias("__template"))
-                .where(F.size("__template") > 0).withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
-    part = F.pmod(F.xxhash64(url, F.octet_length(html)), F.lit(PARTS))
-    return (rows.withColumn("__part", part)
-            .join(template, (F.col("__host") == F.col("__of")) & (F.col("__part") == F.col("__share")), "left")
-            .withColumn("text", main_text(F.col(html), F.col("__template")))
-            .drop("__host", "__of", "__template", "__part", "__share"))
+    # Pages of one host with the same html have the same template.
+    rows = pages.withColumn("__host", host).withColumn("__page", F.xxhash64("__host", html))
+    held = (rows.where("__host is not null").select("__host", "__page", subtrees(F.col(html)).alias("read"))
+            .select("__host", "__page", "read.*").checkpoint()
+            .select("__host", "__page", "said", F.explode("found").alias("subtree")))
+    # Two steps, so that a subtree of very many pages is counted by many tasks.
+    recurring = (held.select("__host", "subtree", "said").distinct().groupBy("__host", "subtree").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= least).drop("n"))
+    template = (held.select("__host", "subtree", "__page").join(recurring, ["__host", "subtree"])
+                .groupBy(F.col("__page").alias("__of")).agg(F.collect_set("subtree").alias("__template")))
+    return (rows.join(template, F.col("__page") == F.col("__of"), "left")
+            .withColumn("text", main_text(F.col(html), F.col("__template"))).drop("__host", "__page", "__of", "__template"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
