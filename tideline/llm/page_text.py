@@ -165,16 +165,21 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", least:
     host = F.lower(F.nullif(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)", 1), F.lit("")))
     # Pages of one host with the same html have the same template.
     rows = pages.withColumn("__host", host).withColumn("__page", F.xxhash64("__host", html))
+
+    def of_host(hashes: str) -> Column:
+        """Hashes of subtrees made different on each host, or made plain again."""
+        return F.transform(hashes, lambda x: x.bitwiseXOR(F.xxhash64("__host")))
+
     held = (rows.where("__host is not null").select("__host", "__page", subtrees(F.col(html)).alias("read"))
-            .select("__host", "__page", "read.*").checkpoint()
-            .select("__host", "__page", "said", F.explode("found").alias("subtree")))
+            .select("__page", "read.said", of_host("read.found").alias("found")).checkpoint()
+            .select("__page", "said", F.explode("found").alias("subtree")))
     # Two steps, so that a subtree of very many pages is counted by many tasks.
-    recurring = (held.select("__host", "subtree", "said").distinct().groupBy("__host", "subtree").agg(F.count("*").alias("n"))
+    recurring = (held.select("subtree", "said").distinct().groupBy("subtree").agg(F.count("*").alias("n"))
                  .where(F.col("n") >= least).drop("n"))
-    template = (held.select("__host", "subtree", "__page").join(recurring, ["__host", "subtree"])
+    template = (held.select("subtree", "__page").join(recurring, "subtree")
                 .groupBy(F.col("__page").alias("__of")).agg(F.collect_set("subtree").alias("__template")))
     return (rows.join(template, F.col("__page") == F.col("__of"), "left")
-            .withColumn("text", main_text(F.col(html), F.col("__template"))).drop("__host", "__page", "__of", "__template"))
+            .withColumn("text", main_text(F.col(html), of_host("__template"))).drop("__host", "__page", "__of", "__template"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
