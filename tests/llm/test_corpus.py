@@ -76,6 +76,15 @@ def test_contexts_reveal_identifiers_and_redaction(spark):
     assert got[0] == got[30] == "please reach me at <email> today" and got[31] is None and got[32] == ""
 
 
+def test_revealed_identifiers_reveal_further_contexts(spark):
+    # Invented addresses and account numbers. Only numbers that the first context reveals stand in the second one.
+    texts = [f"please reach me at user{k}@mail.example today" for k in range(300)]
+    texts += [f"{said} acct-{k}-x {then}" for k in range(30) for said, then in (("please reach me at", "today"), ("billed to account", "monthly"))]
+    docs = spark.createDataFrame(list(enumerate([*texts, "billed to account acct-99-x monthly"])), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in identifiers.redact_identifiers(docs).collect()}
+    assert got[len(texts)] == "billed to account <email> monthly"
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rnd = random.Random(6)
     texts = [None, "", "one two", "One, two!"]

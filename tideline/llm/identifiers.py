@@ -3,8 +3,8 @@
 The rules find e-mail addresses, IP addresses, payment cards and phone numbers. These seeds
 then teach contexts: the words around an identifier, such as "call me at ...". Values and
 contexts form a graph that Spark scores in a few rounds: a context is trusted by the share of
-its values that are trusted, and a value by its best context. Trusted contexts finally mark the
-values that no rule knows. Spans are counted in code points, ends exclusive.
+its values that are trusted, and a value by its best context. Values in trusted contexts are seeds
+of the next round. Trusted contexts finally mark the values that no rule knows. Spans are counted in code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -127,9 +127,10 @@ def trusted_contexts(seen: DataFrame, support: int = SUPPORT, trust: float = TRU
             F.mode("kind", True).alias("kind")).where(F.col("seeds") >= support)
         if k < rounds - 1:
             values = edges.where("kind is null").select("context", "value").join(trusts, "context").groupBy("value").agg(
-                F.max("trust").alias("gained"))
-            edges = edges.join(values, "value", "left").withColumn(
-                "known", F.greatest("known", F.coalesce("gained", F.lit(0.0)))).drop("gained")
+                F.max(F.struct("trust", "kind")).alias("gained"))
+            edges = edges.join(values, "value", "left").select(
+                "context", "value", F.coalesce("kind", F.when(F.col("gained.trust") >= trust, F.col("gained.kind"))).alias("kind"),
+                F.greatest("known", F.coalesce("gained.trust", F.lit(0.0))).alias("known"))
     return trusts.where(F.col("trust") >= trust).select("context", F.col("kind").alias("revealed"))
 
 
