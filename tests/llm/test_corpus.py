@@ -47,6 +47,9 @@ def test_toxicity_restores_spelling(spark):
     model = toxicity.learn_toxicity(docs, labels)
     for disguised in ("grumblok snarvit", "gr*mbl0k sn4rv1t", "g r u m b l o k and s.n.a.r.v.i.t", "grumbloooook snaaaarvit"):
         assert model.score(f"tea {disguised} rose")[0] > 0.5, disguised
+    for spaced in ("tea a g r u m b l o k", "g r u m b l o k s n a r v i t"):
+        assert model.score(spaced)[0] > 0.5, (spaced, model.score(spaced))
+    assert model.disguised("tea n o t rose") == {"n o t": "not"}
     assert model.score("tea rose 1234 a1b2")[0] < 0.5 and model.score(None)[0] == model.score("")[0] == 0
     assert toxicity.learn_toxicity(docs.limit(0), labels.limit(0)).score("grumblok")[0] == 0
 

@@ -2,7 +2,7 @@
 
 A word written with digits or signs for letters (``1d10t``), spaced out (``i d i o t``) or
 stretched (``idiooot``) is a noisy copy of a plain one. Each of its characters could stand for
-several letters or for none; Viterbi decoding picks the path through these choices that is
+several letters or for none, and each separator for a word break or none; Viterbi decoding picks the path through these choices that is
 likeliest under a character trigram model of the corpus. The plain and the restored words of
 a text are then scored by markers: words and beginnings of words that labelled toxic documents
 hold far more often than clean ones.
@@ -24,8 +24,9 @@ from tideline.llm.chars import Words, code_points, mix
 #: Letters that a digit or sign can stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c", "€": "e", "*": "aeiou"}
-SPACED = re.compile(r"(?<!\w)(?:\w[ .\-_*]{1,2}){3,}\w(?!\w)")
+SPACED = re.compile(r"(?<!\w)(?:\w[ .\-_*]{1,2}){2,}\w(?!\w)")
 STRETCHED = re.compile(r"\w*([^\W\d_])\1\1\w*")
+SEPARATORS = frozenset(" .-_*")
 ENDS = ".,;:!?\"'()[]{}*#%&$-_…»«"
 #: Log-probabilities of a replaced letter, and of a sign, digit or repeated letter that stands for nothing.
 REPLACED, SILENT_SIGN, SILENT_DIGIT, SILENT_REPEAT = -1.0, -0.5, -12.0, -2.0
@@ -68,27 +69,35 @@ class ToxicityModel:
         self._restored: dict[str, str] = {}
 
     def restore(self, noisy: str) -> str:
-        """The likeliest plain word behind a noisy one."""
+        """The likeliest plain word behind a noisy one, or words if it has separators."""
         if (known := self._restored.get(noisy)) is not None:
             return known
         classes = letter_classes()
-        paths = {(0, 0): (0.0, "")}
+        paths = {(0, 0): (0.0, ())}  # the text of a path is a chain of (what comes before, last character)
         for sign in noisy:
-            new: dict[tuple[int, int], tuple[float, str]] = {}
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
             plain = sign.isalpha()
             choices = [(sign, 0.0)] if plain else [(x, REPLACED) for x in LOOKALIKES.get(sign, "")]
+            if sign in SEPARATORS:
+                choices.append((" ", 0.0))
             for (a, b), (score, word) in paths.items():
-                steps = [((b, int(classes[ord(x)])), x, cost) for x, cost in choices]
+                steps = [((b, int(classes[ord(x)])), x, cost) for x, cost in choices if x != " " or b]
                 if not plain:
                     steps.append(((a, b), "", SILENT_DIGIT if sign.isalnum() else SILENT_SIGN))
-                elif word.endswith(sign):
+                elif word and word[1] == sign:
                     steps.append(((a, b), "", SILENT_REPEAT))
                 for state, x, cost in steps:
                     value = score + cost + (self.log_p[(a * LETTERS + b) * LETTERS + state[1]] if x else 0.0)
                     if state not in new or value > new[state][0]:
-                        new[state] = value, word + x
+                        new[state] = value, (word, x) if x else word
             paths = new
-        best = max((score + self.log_p[(a * LETTERS + b) * LETTERS], word) for (a, b), (score, word) in paths.items())[1]
+        word = max(((score + self.log_p[(a * LETTERS + b) * LETTERS], word) for (a, b), (score, word) in paths.items()),
+                   key=lambda x: x[0])[1]
+        letters = []
+        while word:
+            word, x = word
+            letters.append(x)
+        best = "".join(reversed(letters)).strip()
         if len(self._restored) > 100_000:
             self._restored.clear()
         self._restored[noisy] = best
