@@ -211,3 +211,15 @@ def test_template_does_not_depend_on_the_size_of_a_host(spark):
     assert texts_of(spark, pages) == [f"Story {k}" for k in range(200)]
     copies = [f"<body><nav>{k}</nav><article><p>One story under many addresses</article></body>" for k in range(12)]
     assert texts_of(spark, copies) == ["One story under many addresses"] * 12
+
+
+def licences_of(spark, texts: list[str]) -> list[tuple]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted((r.doc_id, r.licence, r.n_units) for r in licences.scan_licences(docs).collect())
+
+
+def test_licences_within_lines_and_comments(spark):
+    apache = "# Licensed under the Apache License, Version 2.0 (the License);\n# you may not use this file except in\n# compliance with the License."
+    texts = ["Copyright 2024 the authors. Released under the MIT License. See LICENSE for details.", f"#\n{apache}\n#\n# import this",
+             "Released under the MIT License. " * 2 + "Some words between. Licensed under CC BY-SA 4.0."]
+    assert licences_of(spark, texts) == [(0, "MIT", 1), (1, "Apache-2.0", 1), (2, "CC-BY-SA-4.0", 1), (2, "MIT", 2)]

@@ -1,8 +1,9 @@
 """Licence notices in documents, by the Dice coefficient of word pairs with known notices.
 
-Lines and paragraphs are compared, in lower case and without punctuation. The coefficient is
-twice the number of shared pairs over the sum of both numbers, so a template can only match
-where the numbers of pairs are near enough; others are passed over before any pair is compared.
+Every run of words is compared that may match, in lower case, without punctuation and across line
+ends, so that notices within sentences and in comments are found. The coefficient is twice the
+number of shared pairs over the sum of both numbers, so a template can only match where enough of
+its pairs occur; other texts are passed over before any run is compared.
 Only DataFrame functions are used.
 """
 
@@ -45,39 +46,53 @@ def plain_words(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words; a single word is a pair with nothing."""
+    """Hashes of the pairs of neighbouring words, in their order; a single word is a pair with nothing."""
     following = F.concat(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(1))), F.array(F.lit("")))
     pairs = F.zip_with(words, following, lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(1))))
+    return F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(1)))
+
+
+#: The best window of a notice from each place where one may begin. ``hits`` are the places of a text's pairs that any notice has.
+WINDOWS = """
+filter(transform(filter(hits, h -> array_contains(pairs, h.pair)), s -> array_max(transform(
+    filter(hits, e -> e.at between s.at and s.at + reach - 1 and array_contains(pairs, e.pair)),
+    e -> named_struct('dice', {dice}, 'length', e.at - s.at + 1, 'start', s.at, 'licence', licence)))), w -> w.dice >= {least})"""
+#: Twice the shared pairs over the distinct pairs of notice and window.
+WINDOW_DICE = """
+aggregate(array(filter(hits, h -> h.at between s.at and e.at)), 0D, (_, held) -> 2D * size(array_intersect(held.pair, pairs))
+    / (size(pairs) + e.at - s.at + 1 - size(held) + size(array_distinct(held.pair))))"""
+#: The best windows of a text that don't overlap.
+APART = """
+aggregate(sort_array(flatten(collect_list(windows)), false), cast(array() as {kind}), (kept, w) -> if(
+    exists(kept, k -> w.start < k.start + k.length and k.start < w.start + w.length), kept, concat(kept, array(w))))"""
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   templates: tuple[tuple[str, str], ...] = TEMPLATES, dice: float = DICE) -> DataFrame:
     """``key``, ``licence``, ``dice`` (the highest) and ``n_units`` for each row and licence noticed in it.
 
-    ``n_units`` counts the lines and paragraphs of several lines that match. Null and empty texts
-    match nothing. Rows with equal keys are reported together.
+    ``n_units`` counts the places that match; each counts for the licence that matches it best. Null
+    and empty texts match nothing. Rows with equal keys are reported together.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(list(templates), "licence string, notice string").withColumn(
-        "pairs", word_pairs(plain_words(F.col("notice"))))
-    listed = [(x["licence"], x["pairs"]) for x in known.collect()]
-    low = min(len(x) for _, x in listed) * dice / (2 - dice)
-    high = max(len(x) for _, x in listed) * (2 - dice) / dice
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda x: x.contains("\n"))
-    # A generator hands the pairs on as a column, so that the filters below don't work them out again.
-    units = (docs.select(F.col(key).alias("key"), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("unit"))
-             .select("key", F.explode(F.array(word_pairs(plain_words(F.col("unit"))))).alias("pairs"))
-             .where(F.size("pairs").between(low, high)))
-
-    def score(licence: str, pairs: list[int]) -> Column:
-        n, size = len(pairs), F.size("pairs")
-        near = size.between(n * dice / (2 - dice), n * (2 - dice) / dice)
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, pairs))))
-        return F.when(near, F.struct(F.lit(licence).alias("licence"), (2 * shared / (size + n)).alias("dice")))
-
-    scores = F.array(*[score(*x) for x in listed])
-    return (units.select("key", F.explode(scores).alias("hit")).where(F.col("hit.dice") >= dice)
+    known = docs.sparkSession.createDataFrame(list(templates), "licence string, notice string").select(
+        "licence", word_pairs(plain_words(F.col("notice"))).alias("all")).select(
+        "licence", F.array_distinct("all").alias("pairs"), F.ceil(F.size("all") * F.lit((2 - dice) / dice)).alias("reach"))
+    listed = [x["pairs"] for x in known.collect()]
+    # A window that matches shares at least so large a part of the notice's pairs.
+    part = dice / (2 - dice) - 1e-9
+    some = ",".join(map(str, sorted({y for x in listed for y in x}))) or "null"
+    # A generator hands the hits on as a column, so that the filters below don't work them out again.
+    hits = F.expr(f"filter(transform(__pairs, (x, at) -> if(x in ({some}), named_struct('at', at, 'pair', x), null)), x -> x is not null)")
+    found = (docs.select(F.col(key).alias("key"), word_pairs(plain_words(F.col(text))).alias("__pairs"))
+             .select("key", F.explode(F.array(hits)).alias("hits"))
+             .where(F.size("hits") >= min(map(len, listed), default=1) * part)
+             .withColumn("row", F.monotonically_increasing_id())
+             .join(F.broadcast(known), F.expr(f"size(array_intersect(hits.pair, pairs)) >= {part} * size(pairs)"))
+             .select("key", "row", F.expr(WINDOWS.format(dice=WINDOW_DICE, least=dice)).alias("windows"))
+             .where(F.size("windows") > 0))
+    kind = found.schema["windows"].dataType.simpleString()
+    return (found.groupBy("key", "row").agg(F.expr(APART.format(kind=kind)).alias("kept"))
+            .select("key", F.explode("kept").alias("hit"))
             .groupBy(F.col("key").alias(key), "hit.licence").agg(F.max("hit.dice").alias("dice"), F.count("*").alias("n_units")))
 
 
