@@ -223,3 +223,12 @@ def test_licences_within_lines_and_comments(spark):
     texts = ["Copyright 2024 the authors. Released under the MIT License. See LICENSE for details.", f"#\n{apache}\n#\n# import this",
              "Released under the MIT License. " * 2 + "Some words between. Licensed under CC BY-SA 4.0."]
     assert licences_of(spark, texts) == [(0, "MIT", 1), (1, "Apache-2.0", 1), (2, "CC-BY-SA-4.0", 1), (2, "MIT", 2)]
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = [header.format("General", 2), header.format("General", 3), header.format("Lesser General", 3), header.format("Affero General", 3),
+             "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991", "Licensed under CC BY-SA 3.0."]
+    assert licences_of(spark, texts) == [(k, x, 1) for k, x in enumerate(
+        ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "GPL-2.0", "CC-BY-SA-3.0"))]

@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DICE = 0.8
-#: Short notices and opening paragraphs of common licences, with their SPDX identifiers.
+#: Licences of the GNU family: SPDX identifier, name, version, date, and what their notices call the work.
+GNU = (("GPL-1.0", "General", "1", "February 1989", "program"), ("GPL-2.0", "General", "2", "June 1991", "program"),
+       ("GPL-3.0", "General", "3", "29 June 2007", "program"), ("LGPL-2.0", "Library General", "2", "June 1991", "library"),
+       ("LGPL-2.1", "Lesser General", "2.1", "February 1999", "library"),
+       ("LGPL-3.0", "Lesser General", "3", "29 June 2007", "program"),
+       ("AGPL-3.0", "Affero General", "3", "19 November 2007", "program"))
+#: Creative Commons licences: the end of their identifiers, and their names.
+COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+           ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+#: Short notices, titles and opening paragraphs of common licences, with their SPDX identifiers.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -21,22 +31,34 @@ TEMPLATES = (
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
             "permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+             "for any damages arising from the use of this software."),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    *((spdx, f"This work is licensed under the GNU {name} Public License, version {version}.") for spdx, name, version, _, _ in GNU),
+    *((spdx, f"GNU {name} Public License Version {version}, {date}") for spdx, name, version, date, _ in GNU),
+    *((spdx, f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+             f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+             "version.") for spdx, name, version, _, work in GNU),
+    *((f"CC-{end}-{version}", f"Licensed under CC {end} {version}.") for end, _ in COMMONS for version in ("2.0", "2.5", "3.0", "4.0")),
+    *((f"CC-{end}-{version}", f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
+      for end, name in COMMONS for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))),
 )
 
 
