@@ -63,7 +63,7 @@ def test_audit_equals_plain_counts(spark, audited):
 
 
 def test_audit_passes_counts_on_when_they_grow(spark, audited, monkeypatch):
-    monkeypatch.setattr(source_audit, "HELD_BYTES", 2000)
+    monkeypatch.setattr(source_audit, "HELD_ITEMS", 5)
     docs = spark.createDataFrame(audited, AUDIT_TEXTS)
     assert {tuple(r) for r in source_audit.audit_sources(docs, top=4).collect()} == plain_audit(audited, 4)
 

@@ -8,9 +8,12 @@ source and language, and the chi-square distances between them. All arithmetic i
 
 from __future__ import annotations
 
+import re
 import string
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,65 +24,107 @@ from pyspark.sql import functions as F
 from tideline.session import new_run_dir
 
 #: Runs of ASCII letters and of characters beyond ASCII. None holds white space, so no term spans two chunks.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: A term counts if so many documents hold it. :func:`term_counts` relies on its being 3.
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+#: A term counts if so many documents of its language hold it.
 DOCUMENTS = 3
 #: Shares are whole numbers of this part.
 UNIT = 1_000_000_000
 TOP = 200
-#: About so many bytes of counts are held by a task before it passes them on.
-HELD_BYTES = 64 << 20
-
-
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``n`` occurrences of each ``chunk`` by ``lang`` and ``source``, the number of its ``docs``, the ``first`` and the ``last``."""
+#: A task passes its counts on once it holds so many different items.
+HELD_ITEMS = 600_000
+COUNTS = "lang string, item string, sources array<string>, counts array<long>, docs array<long>"
+
+
+class Tally:
+    """Occurrences of items by language and source, and the first ``least`` documents that hold each in a language."""
+
+    def __init__(self, least: int):
+        self.least, self.size = least, 0
+        # Each item's counts by source; its documents stand under None.
+        self.langs: dict[str, dict[str | bytes, dict]] = {}
+
+    def add(self, lang: str, item: str | bytes, sources: list[str], counts: list[int], docs: list[int]) -> None:
+        items = self.langs.setdefault(lang, {})
+        if (held := items.get(item)) is None:
+            held = items[item] = {None: []}
+            self.size += 1
+        for source, n in zip(sources, counts):
+            held[source] = held.get(source, 0) + n
+        if len(known := held[None]) < self.least:
+            known += [x for x in docs if x not in known][: self.least - len(known)]
+
+    def passed_on(self) -> Iterator[pa.RecordBatch]:
+        """All counts as rows of ``COUNTS``; nothing is held afterwards."""
+        for lang, items in self.langs.items():
+            docs = [held.pop(None) for held in items.values()]
+            columns = [pa.repeat(pa.scalar(lang, pa.string()), len(items)), pa.array(items, pa.binary()).cast(pa.string()),
+                       pa.array(map(list, items.values()), pa.list_(pa.string())),
+                       pa.array([list(held.values()) for held in items.values()], pa.list_(pa.int64())), pa.array(docs, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "item", "sources", "counts", "docs"])
+        self.langs, self.size = {}, 0
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 10_000):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, 10_000).columns))
+
+
+def chunk_counts(docs: DataFrame, least: int) -> DataFrame:
+    """Counts of the white-space chunks of all texts, as far as single tasks can add them up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, size = {}, 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for (lang, source), chunks in seen.items():
-                # Of bytes, only ASCII white space separated, so that each chunk is whole UTF-8.
-                columns = [pa.repeat(pa.scalar(lang, pa.string()), len(chunks)), pa.repeat(pa.scalar(source, pa.string()), len(chunks)),
-                           pa.array(chunks, pa.binary()).cast(pa.string()), *map(pa.array, np.array(list(chunks.values())).T)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "n", "docs", "first", "last"])
-
-        for batch in batches:
-            for row, lang, source, text in zip(*(batch[name].to_pylist() for name in ("row", "lang", "source", "text")), strict=True):
-                chunks = seen.setdefault((lang, source), {})
-                for chunk, n in Counter(text.encode().split()).items():
-                    if (found := chunks.get(chunk)) is None:
-                        chunks[chunk] = [n, 1, row, row]
-                        size += len(chunk) + 300
-                    else:
-                        found[0] += n
-                        found[1] += 1
-                        found[3] = row
-                if size > HELD_BYTES:
-                    yield from counted()
-                    seen, size = {}, 0
-        yield from counted()
-
-    rows = docs.withColumn("row", F.monotonically_increasing_id())
-    return (rows.mapInArrow(count, "lang string, source string, chunk string, n long, docs long, first long, last long")
-            .groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"),
-                                                    F.min("first").alias("first"), F.max("last").alias("last")))
-
-
-def term_counts(chunks: DataFrame) -> DataFrame:
-    """One row for each term that three documents of its ``lang`` hold: ``n`` occurrences, and in ``held`` those by source.
-
-    A chunk in three documents settles it. Otherwise the first and the last document of every chunk are
-    all that hold it, and the different ones among them are counted.
-    """
-    plain = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    terms = chunks.select("chunk").distinct().select("chunk", F.regexp_extract_all(plain, F.lit(f"({TERM})")).alias("terms"))
-    found = chunks.join(terms, "chunk").select("lang", "source", "n", "docs", "first", "last", F.explode("terms").alias("term"))
-    kept = (found.select("lang", "term", "docs", F.explode(F.array("first", "last")).alias("doc")).groupBy("lang", "term")
-            .agg(F.max("docs").alias("most"), F.count_distinct("doc").alias("different"))
-            .where(F.greatest("most", "different") >= DOCUMENTS).select("lang", "term"))
-    return (found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).join(kept, ["lang", "term"]).groupBy("lang", "term")
-            .agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"), F.sum("n").alias("n")))
+        tally = Tally(least)
+        for lang, source, text, row in rows_of(batches):
+            # Of bytes, only ASCII white space separates, so that each chunk is whole UTF-8.
+            for chunk, n in Counter(text.encode().split()).items():
+                tally.add(lang, chunk, (source,), (n,), (row,))
+            if tally.size > HELD_ITEMS:
+                yield from tally.passed_on()
+        yield from tally.passed_on()
+
+    return docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(count, COUNTS)
+
+
+def together(counts: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` one after the other in one task. There is at most one for each task that counted, and language."""
+    return counts.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def term_counts(chunks: DataFrame, least: int) -> DataFrame:
+    """One row for each term that ``least`` documents of its ``lang`` hold: ``n`` occurrences, and in ``held`` those by source."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally(least)
+        for chunk, rows in groupby(rows_of(batches), itemgetter(1)):
+            terms = Counter(TERM.findall(chunk.translate(LOWER)))
+            for lang, _, sources, counts, docs in rows if terms else ():
+                for term, times in terms.items():
+                    tally.add(lang, term, sources, counts if times == 1 else [times * n for n in counts], docs)
+            if tally.size > HELD_ITEMS:
+                yield from tally.passed_on()
+        yield from tally.passed_on()
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally(least)
+        for (lang, term), rows in groupby(rows_of(batches), itemgetter(0, 1)):
+            one = Tally(least)
+            for _, _, sources, counts, docs in rows:
+                one.add(lang, term, sources, counts, docs)
+            held = one.langs[lang][term]
+            if len(held[None]) == least:
+                tally.langs.setdefault(lang, {})[term] = held
+                tally.size += 1
+            if tally.size > HELD_ITEMS:
+                yield from tally.passed_on()
+        yield from tally.passed_on()
+
+    terms = together(chunks, "item").mapInArrow(split, COUNTS)
+    return together(terms, "lang", "item").mapInArrow(keep, COUNTS).select(
+        "lang", F.col("item").alias("term"), F.map_from_arrays("sources", "counts").alias("held"),
+        F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
 
 
 def distances(shares: DataFrame) -> DataFrame:
@@ -104,19 +149,19 @@ def distances(shares: DataFrame) -> DataFrame:
         "lang", "own", F.posexplode("sums").alias("other", "value"))
 
 
-def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", top: int = TOP) -> DataFrame:
+def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", top: int = TOP,
+                  least: int = DOCUMENTS) -> DataFrame:
     """What sets each source of a language apart: ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.
 
     Part ``pair`` gives the distance of a source from each other source of its language, part ``term`` the ``top``
-    terms that it uses more than its language does. Null languages, sources and texts are read as empty ones. A
+    terms that it uses more than its language does; terms count that ``least`` documents of the language hold. Null languages, sources and texts are read as empty ones. A
     source without terms has its distances too. Repeated rows count each time; an empty table gives no rows.
     """
     rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                          for name, c in (("lang", lang), ("source", source), ("text", text))])
     folder = new_run_dir(docs.sparkSession, "source-audit")
-    chunk_counts(rows).write.parquet(f"{folder}/chunks")
-    term_counts(docs.sparkSession.read.parquet(f"{folder}/chunks")).write.parquet(f"{folder}/terms")
-    terms = docs.sparkSession.read.parquet(f"{folder}/terms")
+    term_counts(chunk_counts(rows, least), least).write.parquet(folder)
+    terms = docs.sparkSession.read.parquet(folder)
 
     sizes = terms.select("lang", F.explode("held").alias("source", "n")).groupBy("lang", "source").agg(F.sum("n").alias("size"))
     all_groups = rows.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").groupBy("lang").agg(
