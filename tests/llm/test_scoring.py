@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tideline.llm import quality, source_audit, target_sampling
@@ -62,10 +63,13 @@ def test_audit_equals_plain_counts(spark, audited):
     assert source_audit.audit_sources(docs.limit(0)).count() == 0
 
 
-def test_audit_passes_counts_on_when_they_grow(spark, audited, monkeypatch):
-    monkeypatch.setattr(source_audit, "HELD_ITEMS", 5)
-    docs = spark.createDataFrame(audited, AUDIT_TEXTS)
-    assert {tuple(r) for r in source_audit.audit_sources(docs, top=4).collect()} == plain_audit(audited, 4)
+def test_larger_batches_keep_equal_keys_together():
+    # Sorted keys in batches of two, with a run that fills several.
+    keys = ["a", "b", "b", "c", "c", "c", "c", "c", "d", "e"]
+    batches = [pa.RecordBatch.from_pydict({"k": keys[k: k + 2]}) for k in range(0, 10, 2)]
+    got = [x["k"].to_pylist() for x in source_audit.gathered(batches, lambda held: sum(map(len, held)) >= 3, ("k",))]
+    assert sum(got, []) == keys and len(got) == 3
+    assert not any(set(x) & set(y) for x, y in zip(got, got[1:]))
 
 
 def runs_of(text: str | None) -> list[int]:

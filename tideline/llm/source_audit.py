@@ -8,123 +8,151 @@ source and language, and the chi-square distances between them. All arithmetic i
 
 from __future__ import annotations
 
-import re
-import string
-from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.session import new_run_dir
 
-#: Runs of ASCII letters and of characters beyond ASCII. None holds white space, so no term spans two chunks.
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+#: What separates terms: every ASCII character but letters. White space is among them, so no term spans two chunks.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: A term counts if so many documents of its language hold it.
 DOCUMENTS = 3
 #: Shares are whole numbers of this part.
 UNIT = 1_000_000_000
 TOP = 200
-#: A task passes its counts on once it holds so many different items.
-HELD_ITEMS = 600_000
-COUNTS = "lang string, item string, sources array<string>, counts array<long>, docs array<long>"
-
-
-class Tally:
-    """Occurrences of items by language and source, and the first ``least`` documents that hold each in a language."""
-
-    def __init__(self, least: int):
-        self.least, self.size = least, 0
-        # Each item's counts by source; its documents stand under None.
-        self.langs: dict[str, dict[str | bytes, dict]] = {}
-
-    def add(self, lang: str, item: str | bytes, sources: list[str], counts: list[int], docs: list[int]) -> None:
-        items = self.langs.setdefault(lang, {})
-        if (held := items.get(item)) is None:
-            held = items[item] = {None: []}
-            self.size += 1
-        for source, n in zip(sources, counts):
-            held[source] = held.get(source, 0) + n
-        if len(known := held[None]) < self.least:
-            known += [x for x in docs if x not in known][: self.least - len(known)]
-
-    def passed_on(self) -> Iterator[pa.RecordBatch]:
-        """All counts as rows of ``COUNTS``; nothing is held afterwards."""
-        for lang, items in self.langs.items():
-            docs = [held.pop(None) for held in items.values()]
-            columns = [pa.repeat(pa.scalar(lang, pa.string()), len(items)), pa.array(items, pa.binary()).cast(pa.string()),
-                       pa.array(map(list, items.values()), pa.list_(pa.string())),
-                       pa.array([list(held.values()) for held in items.values()], pa.list_(pa.int64())), pa.array(docs, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "item", "sources", "counts", "docs"])
-        self.langs, self.size = {}, 0
-
-
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of all batches."""
+#: A task counts the texts of so many bytes together, and so many rows of counts.
+TEXT_BYTES, COUNTED_ROWS = 24 << 20, 1_000_000
+#: ``n`` occurrences in document ``doc``, or in several documents if that is ``MANY``.
+COUNTS = "lang string, source string, item string, doc long, n long"
+MANY = -1
+
+
+def fold(key: np.ndarray, doc: np.ndarray, n: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts added up by key and document; a key with ``least`` documents becomes one row of ``MANY``.
+
+    Gives the place of a row with the same key in the input, the document and the sum of ``n``.
+    """
+    if not len(key):
+        return key, doc, n
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    new_key = np.append(True, key[1:] != key[:-1])
+    rows = np.flatnonzero(new_key | np.append(True, doc[1:] != doc[:-1]))
+    n, doc, order = np.add.reduceat(n[order], rows), doc[rows], order[rows]
+    runs = np.flatnonzero(new_key[rows])
+    size = np.diff(runs, append=len(rows))
+    many = (size >= least) | (doc[runs] == MANY)
+    n[runs[many]] = np.add.reduceat(n, runs)[many]
+    doc[runs[many]] = MANY
+    kept = ~np.repeat(many, size)
+    kept[runs] = True
+    return order[kept], doc[kept], n[kept]
+
+
+def codes(*columns: pa.Array) -> np.ndarray:
+    """One number for each different combination of values."""
+    out = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        known = column.dictionary_encode()
+        out = out * len(known.dictionary) + known.indices.to_numpy()
+    return out
+
+
+def counted(lang: pa.Array, source: pa.Array, item: pa.Array, doc: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, source, item, pa.array(doc), pa.array(n)], ["lang", "source", "item", "doc", "n"])
+
+
+def gathered(batches: Iterator[pa.RecordBatch], full: Callable[[list[pa.RecordBatch]], bool], keys: tuple[str, ...] = ()) -> Iterator[pa.RecordBatch]:
+    """Fewer and larger batches. With ``keys``, rows that follow one another with equal keys stay in one batch."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for start in range(0, batch.num_rows, 10_000):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, 10_000).columns))
+        if batch.num_rows:
+            held.append(batch)
+        if held and full(held):
+            whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            cut = whole.num_rows
+            if keys:
+                last = np.ones(cut, bool)
+                for key in keys:
+                    last &= pc.equal(whole[key], whole[key][-1]).to_numpy(zero_copy_only=False)
+                cut = int(np.argmin(last[::-1]))
+                cut = whole.num_rows - cut if cut else 0
+            if cut:
+                yield whole.slice(0, cut)
+            held = [whole.slice(cut)] if cut < whole.num_rows else []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
 def chunk_counts(docs: DataFrame, least: int) -> DataFrame:
     """Counts of the white-space chunks of all texts, as far as single tasks can add them up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(least)
-        for lang, source, text, row in rows_of(batches):
-            # Of bytes, only ASCII white space separates, so that each chunk is whole UTF-8.
-            for chunk, n in Counter(text.encode().split()).items():
-                tally.add(lang, chunk, (source,), (n,), (row,))
-            if tally.size > HELD_ITEMS:
-                yield from tally.passed_on()
-        yield from tally.passed_on()
+        for batch in gathered(batches, lambda held: sum(x["text"].nbytes for x in held) >= TEXT_BYTES):
+            chunks = pc.ascii_split_whitespace(batch["text"])
+            known = chunks.flatten().dictionary_encode()
+            width = len(known.dictionary)
+            found, n = np.unique(pc.list_parent_indices(chunks).to_numpy() * width + known.indices.to_numpy(), return_counts=True)
+            row, chunk = np.divmod(found, max(1, width))
+            at, doc, n = fold(codes(batch["lang"], batch["source"])[row] * width + chunk, batch["row"].to_numpy()[row], n, least)
+            row = pa.array(row[at])
+            yield counted(batch["lang"].take(row), batch["source"].take(row), known.dictionary.take(pa.array(chunk[at])), doc, n)
 
     return docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(count, COUNTS)
 
 
 def together(counts: DataFrame, *keys: str) -> DataFrame:
-    """Rows with equal ``keys`` one after the other in one task. There is at most one for each task that counted, and language."""
+    """Rows with equal ``keys`` one after the other in one task. There are few for each task that counted, and source."""
     return counts.repartition(*keys).sortWithinPartitions(*keys)
 
 
 def term_counts(chunks: DataFrame, least: int) -> DataFrame:
     """One row for each term that ``least`` documents of its ``lang`` hold: ``n`` occurrences, and in ``held`` those by source."""
 
+    def full(held: list[pa.RecordBatch]) -> bool:
+        return sum(x.num_rows for x in held) >= COUNTED_ROWS
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(least)
-        for chunk, rows in groupby(rows_of(batches), itemgetter(1)):
-            terms = Counter(TERM.findall(chunk.translate(LOWER)))
-            for lang, _, sources, counts, docs in rows if terms else ():
-                for term, times in terms.items():
-                    tally.add(lang, term, sources, counts if times == 1 else [times * n for n in counts], docs)
-            if tally.size > HELD_ITEMS:
-                yield from tally.passed_on()
-        yield from tally.passed_on()
+        for batch in gathered(batches, full, ("item",)):
+            chunks = batch["item"].dictionary_encode()
+            terms = pc.split_pattern_regex(pc.ascii_lower(chunks.dictionary), BETWEEN_TERMS)
+            of, terms = pc.list_parent_indices(terms), terms.flatten()
+            some = pc.not_equal(terms, "")
+            of, terms = of.filter(some).to_numpy(), terms.filter(some)
+            # Every row of counts once for each term of its chunk.
+            times = np.bincount(of, minlength=len(chunks.dictionary))
+            chunk = chunks.indices.to_numpy()
+            row = np.repeat(np.arange(len(chunk)), times[chunk])
+            ends = np.cumsum(times[chunk])
+            term = (np.cumsum(times) - times)[chunk[row]] + np.arange(len(row)) - (ends - times[chunk])[row]
+            known = terms.dictionary_encode()
+            key = codes(batch["lang"], batch["source"])[row] * len(known.dictionary) + known.indices.to_numpy()[term]
+            at, doc, n = fold(key, batch["doc"].to_numpy()[row], batch["n"].to_numpy()[row], least)
+            row = pa.array(row[at])
+            yield counted(batch["lang"].take(row), batch["source"].take(row), terms.take(pa.array(term[at])), doc, n)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally(least)
-        for (lang, term), rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            one = Tally(least)
-            for _, _, sources, counts, docs in rows:
-                one.add(lang, term, sources, counts, docs)
-            held = one.langs[lang][term]
-            if len(held[None]) == least:
-                tally.langs.setdefault(lang, {})[term] = held
-                tally.size += 1
-            if tally.size > HELD_ITEMS:
-                yield from tally.passed_on()
-        yield from tally.passed_on()
+        for batch in gathered(batches, full, ("lang", "item")):
+            key = codes(batch["lang"], batch["item"], batch["source"])
+            at, doc, n = fold(key, batch["doc"].to_numpy(), batch["n"].to_numpy(), least)
+            # No document is in two sources.
+            term = codes(batch["lang"], batch["item"])[at]
+            _, term = np.unique(term, return_inverse=True)
+            kept = (np.bincount(term, np.where(doc == MANY, least, 1)) >= least)[term]
+            at, doc, n = at[kept], doc[kept], n[kept]
+            once, doc, n = fold(key[at], doc, n, 1)
+            row = pa.array(at[once])
+            yield counted(batch["lang"].take(row), batch["source"].take(row), batch["item"].take(row), doc, n)
 
     terms = together(chunks, "item").mapInArrow(split, COUNTS)
-    return together(terms, "lang", "item").mapInArrow(keep, COUNTS).select(
-        "lang", F.col("item").alias("term"), F.map_from_arrays("sources", "counts").alias("held"),
-        F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
+    return together(terms, "lang", "item").mapInArrow(keep, COUNTS).groupBy("lang", F.col("item").alias("term")).agg(
+        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"), F.sum("n").alias("n"))
 
 
 def distances(shares: DataFrame) -> DataFrame:
