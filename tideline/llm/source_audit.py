@@ -155,25 +155,34 @@ def term_counts(chunks: DataFrame, least: int) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held"), F.sum("n").alias("n"))
 
 
-def distances(shares: DataFrame) -> DataFrame:
-    """``value``, the distance of the shares ``p`` of source ``own`` from those of ``other``, both by their place in ``p``."""
+def shares(n: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """``UNIT * n / of``, rounded down, for ``n`` up to ``of``; by long division, so that no step leaves 64 bits."""
+    out, rest = np.divmod(n, of)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, of)
+        out = out * 1000 + digits
+    return out
+
+
+def distances(counts: DataFrame) -> DataFrame:
+    """``value``, the distance of source ``own`` from source ``other``, both by their place in ``n`` and ``of``, the share of a term in each."""
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, rows in batch.groupby("lang")["p"]:
-                width = len(rows.iat[0])
-                sums = total.setdefault(lang, np.zeros((width, width), np.int64))
-                step = max(1, 1_000_000 // width)
+            for lang, rows in batch.groupby("lang"):
+                of = rows["of"].iat[0]
+                sums = total.setdefault(lang, np.zeros((len(of), len(of)), np.int64))
+                step = max(1, 1_000_000 // len(of))
                 for start in range(0, len(rows), step):
-                    p = np.stack(rows.iloc[start: start + step].to_numpy())
-                    for other in range(width):
+                    p = 1 + shares(np.stack(rows["n"].iloc[start: start + step].to_numpy()), of)
+                    for other in range(len(of)):
                         q = p[:, other: other + 1]
                         sums[:, other] += ((p - q) ** 2 // q).sum(axis=0)
         for lang, sums in total.items():
             yield pd.DataFrame({"lang": lang, "own": np.arange(len(sums)), "sums": list(sums)})
 
-    return shares.select("lang", "p").mapInPandas(add, "lang string, own int, sums array<long>").select(
+    return counts.mapInPandas(add, "lang string, own int, sums array<long>").select(
         "lang", "own", F.posexplode("sums").alias("other", "value"))
 
 
@@ -188,26 +197,27 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                          for name, c in (("lang", lang), ("source", source), ("text", text))])
     folder = new_run_dir(docs.sparkSession, "source-audit")
-    term_counts(chunk_counts(rows, least), least).write.parquet(folder)
-    terms = docs.sparkSession.read.parquet(folder)
+    term_counts(chunk_counts(rows, least), least).write.parquet(f"{folder}/terms")
+    terms = docs.sparkSession.read.parquet(f"{folder}/terms")
 
+    # As a table, the groups have a known size, so that they are sent to the terms and not the other way round.
     sizes = terms.select("lang", F.explode("held").alias("source", "n")).groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    all_groups = rows.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("source", F.coalesce("size", F.lit(0)).alias("size")))).alias("sources"))
-    langs = all_groups.join(terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("n").alias("total")), "lang", "left")
-    share = "1 + cast({unit} as decimal(10)) * (coalesce({n}, 0) + 1) div ({size} + kept)"
-    shares = terms.join(langs, "lang").select(
-        "lang", "term", "held", "sources", F.expr(share.format(unit=UNIT, n="n", size="total")).alias("q"),
-        F.expr(f"transform(sources, s -> {share.format(unit=UNIT, n='held[s.source]', size='s.size')})").alias("p"))
-
-    used = shares.select("lang", "q", F.col("term").alias("item"), F.explode(F.expr(
-        "filter(arrays_zip(sources, p), s -> held[s.sources.source] > 0 and s.p > q)")).alias("s"))
-    by_term = used.select("lang", F.col("s.sources.source").alias("source"), F.lit("term").alias("part"), "item",
-                          F.expr("(s.p - q) * (s.p - q) div q").alias("value"))
+    totals = terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("n").alias("total"))
+    rows.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(totals, "lang", "left").fillna(
+        0, ["size", "kept", "total"]).coalesce(1).write.parquet(f"{folder}/groups")
+    groups = docs.sparkSession.read.parquet(f"{folder}/groups")
+    langs = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", (F.col("size") + F.col("kept")).alias("of")))).alias("sources"))
+
+    share = f"1 + cast({UNIT} as decimal(10)) * ({{}} + 1) div ({{}} + kept)"
+    by_term = terms.select("lang", "term", "n", F.explode("held").alias("source", "here")).join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", F.expr(share.format("here", "size")).alias("p"), F.expr(share.format("n", "total")).alias("q")).where(
+        "p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"))
+    counts = terms.join(langs, "lang").select("lang", F.expr("transform(sources, s -> coalesce(held[s.source], 0) + 1)").alias("n"),
+                                              F.col("sources.of").alias("of"))
     # Zeros keep the pairs of languages without any term.
     none = langs.select("lang", F.posexplode("sources").alias("own", "_"), "sources").select(
         "lang", "own", F.posexplode("sources").alias("other", "_")).select("lang", "own", "other", F.lit(0).cast("long").alias("value"))
-    by_pair = (distances(shares).union(none).where("own != other").groupBy("lang", "own", "other").agg(F.sum("value").alias("value"))
+    by_pair = (distances(counts).union(none).where("own != other").groupBy("lang", "own", "other").agg(F.sum("value").alias("value"))
                .join(langs.select("lang", "sources"), "lang")
                .select("lang", F.expr("sources[own].source").alias("source"), F.lit("pair").alias("part"),
                        F.expr("sources[other].source").alias("item"), "value"))
