@@ -109,11 +109,42 @@ def test_near_duplicates_equal_all_pairs(spark):
             for b, y in enumerate(runs):
                 if x and y and len(x & y) >= 0.8 * len(x | y):
                     want[a] = want[b] = min(want[a], want[b])
-    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
-    assert [got[k] for k in range(len(texts))] == want
+    for exhaustive in (False, True):
+        got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs, exhaustive=exhaustive).collect()}
+        assert [got[k] for k in range(len(texts))] == want
     assert near_duplicates.first_of_each_class(docs.union(docs)).count() == len(set(want))
 
 
+def test_links_within_a_crowd(spark):
+    """Edited copies of one text, many of them just short of similar to most others, and with a run that repeats."""
+    rnd = random.Random(8)
+    base = words(rnd, "abcdefgh", 120).split() + ["and", "so", "on"] * 20
+    texts = []
+    for k in range(400):
+        copy = list(base)
+        for _ in range(rnd.randint(1, 4)):
+            copy[rnd.randrange(120)] = f"changed{k % 90}"
+        texts.append(" ".join(copy))
+    runs = [{tuple(x[k:k + 5]) for k in range(len(x) - 4)} for x in map(str.split, texts)]
+    parent = list(range(len(texts)))
+
+    def root(a: int) -> int:
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                parent[max(root(a), root(b))] = min(root(a), root(b))
+    want = [root(k) for k in range(len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    joined = [k for k, x in enumerate(want) if x != k]
+    assert sum(got[k] == want[k] for k in joined) >= 0.9 * len(joined) > 100
+    assert all(want[got[k]] == want[k] for k in got)
+
+
 def test_leaks_within_the_edit_budget(spark):
     item = "a question about seven rivers that cross the old town and which of them is longest in the dry season of the year"
     rnd = random.Random(7)
