@@ -1,6 +1,8 @@
 """Streams replayed from several ordered files, stopped and restarted from their checkpoints."""
 
 import os
+from datetime import UTC, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tideline.plans import loans, payments, sales, shop
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.tables import read_table, read_table_stream
-from tideline.streaming import jobs
+from tideline.streaming import jobs, rules_engine
 
 
 def split_into_files(spark, folder, name, order, parts, target):
@@ -111,16 +113,62 @@ def test_order_match_stream_matches_model(spark, folder, tmp_path):
     assert got == sorted(order_match_stream_expected(folder), key=repr)
 
 
-def test_rule_alerts_stream_equals_batch(spark, sf0001, tmp_path):
+@pytest.fixture()
+def engine_feeds(spark, sf0001, tmp_path):
+    """Both feeds of the rules engine in several files; the second half of the payments comes later."""
+    src, later = str(tmp_path / "src"), str(tmp_path / "later")
+    split_into_files(spark, sf0001, "payments", ["ingestion_time", "transaction_id"], 4, later)
+    split_into_files(spark, sf0001, "rule_feed", ["seq"], 2, src)
+
+    def run(out: str, upto: int) -> None:
+        for name in sorted(x for x in os.listdir(later) if x.endswith(".parquet"))[:upto]:
+            os.rename(f"{later}/{name}", f"{src}/{name}")
+        rules_engine.run_engine(read_table_stream(spark, src, "payments", 1), read_table_stream(spark, src, "rule_feed", 1),
+                                out, str(tmp_path / "ck"))
+
+    return run
+
+
+def test_rules_engine_equals_batch_after_a_restart_and_a_replay(spark, sf0001, tmp_path, engine_feeds):
     from tideline.plans import rules
 
-    src = str(tmp_path / "src")
-    split_into_files(spark, sf0001, "payments", ["ingestion_time", "transaction_id"], 2, src)
-    split_into_files(spark, sf0001, "rule_feed", ["seq"], 2, src)
-    table = KeyedTable(spark, str(tmp_path / "state"), jobs._rule_keys(), jobs._rule_state_schema())
-    out, ck = str(tmp_path / "alerts"), str(tmp_path / "ck")
-    for _ in range(2):
-        q = jobs.rule_alerts_stream(read_table_stream(spark, src, "payments", 1),
-                                    read_table_stream(spark, src, "rule_feed", 1), table, out, ck)
-        jobs.run_to_end(q)
-    assert rows(jobs.rule_alerts_so_far(table, out)) == rows(rules.rule_alerts(spark, sf0001))
+    out = str(tmp_path / "out")
+    engine_feeds(out, 2)
+    # As if the job had stopped before it noted its last micro-batch as done.
+    os.remove(f"{tmp_path}/ck/payments/commits/1")
+    if os.path.exists(crc := f"{tmp_path}/ck/payments/commits/.1.crc"):
+        os.remove(crc)
+    engine_feeds(out, 4)
+
+    def written(name: str):
+        return spark.read.parquet(f"{out}/{name}").drop("batch")
+
+    audit = rows(rules.rule_evaluation_audit(spark, sf0001))
+    assert rows(written("audit")) == audit
+    alerts = rules.rule_alerts(spark, sf0001).persist()
+    assert rows(written("alerts")) == rows(alerts) and alerts.count() > 0
+    assert spark.read.text(f"{out}/messages").count() == alerts.count()
+    assert spark.read.text(f"{out}/exports").count() == rules.current_rules_export(spark, sf0001).count()
+    rejected = rules.rule_commands(spark, sf0001).where("not accepted").select("seq")
+    assert rows(written("rejected_rules").select("seq")) == rows(rejected)
+
+    gauges = rules_engine.gauges_so_far(spark, out).persist()
+    window = F.window("ingestion_time", "10 seconds")["start"]
+    samples = rules.rule_fanout(spark, sf0001).groupBy(window.alias("w")).agg(F.count("*").alias("n"))
+    assert rows(gauges.select("window_start", "samples")) == rows(samples)
+    assert gauges.where("avg_latency_ms is null or avg_latency_ms < 0").count() == 0
+    ends = [r.ingestion_time.timestamp() for r in alerts.select("ingestion_time").collect()]
+    for r in gauges.orderBy(F.desc("alerts_last_minute")).limit(50).collect():
+        assert r.alerts_last_minute == sum(r.window_end.timestamp() - 60 <= x < r.window_end.timestamp() for x in ends)
+
+
+def test_alerts_do_not_wait_for_the_next_rule(spark, tables, tmp_path):
+    # Made-up payments, all later than the only rule.
+    at = [datetime(2026, 11, 3, 10, 0, k, tzinfo=UTC) for k in range(4)]
+    folder = tables({
+        "payments": [(k, at[k], 7, 8, Decimal("60.00"), "CSH", at[k]) for k in range(1, 4)],
+        "rule_feed": [(1, at[0], "1,(active),(payee_id),(),(payment_amount),(sum),(>),(100),(20)")]})
+    rules_engine.run_engine(read_table_stream(spark, folder, "payments"), read_table_stream(spark, folder, "rule_feed"),
+                            str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out/alerts"))
+    assert sorted((r.transaction_id, r.triggering_value) for r in got.collect()) == [(2, 120), (3, 180)]

@@ -305,12 +305,12 @@ EVAL_PASS = ["rule_id", "version", "grouping_key", "transaction_id", "event_time
 PARTITION = ["rule_id", "generation", "epoch", "grouping_key"]
 
 
-def evaluate_rules(fanned: DataFrame, emit: str | None = None) -> DataFrame:
+def evaluate_rules(fanned: DataFrame, emit: str | None = None, resets: DataFrame | None = None) -> DataFrame:
     """Evaluate every copy of an active version: ``triggering_value`` and ``violated`` per copy.
 
     With ``emit`` (a boolean column of ``fanned``) only rows where it holds are evaluated and
-    returned; the others serve as history. Keys whose counts reset on alert are still walked
-    over all their rows, so their resets replay the same way.
+    returned; the others serve as history. ``resets`` then holds the earlier alerts of rules whose counts reset, by
+    ``PARTITION`` and arrival: what had arrived by then is forgotten.
     """
     active = ~F.col("paused")
     wanted = active & F.col(emit) if emit else active
@@ -318,16 +318,19 @@ def evaluate_rules(fanned: DataFrame, emit: str | None = None) -> DataFrame:
     d = _frame_inputs(fanned, wanted, F.col("window_minutes"))
     parallel = trailing.trailing_frames(d.where(~F.col("_sequential")), PARTITION, passthrough, "_w", "_bucket",
                                         PAYMENT_COLUMNS)
-    seq_in = (d.where(F.col("_sequential"))
-              .withColumn("_query", active)
+    walked = d.where(F.col("_sequential"))
+    if resets is not None:
+        arrival = F.struct("ingestion_time", "transaction_id")
+        last = resets.groupBy(*PARTITION).agg(F.max(arrival).alias("_forgotten"))
+        walked = walked.join(last, PARTITION, "left").where(
+            F.col(emit) | F.col("_forgotten").isNull() | (arrival > F.col("_forgotten"))).drop("_forgotten")
+    seq_in = (walked
               .withColumn("_agg", F.col("aggregator"))
               .withColumn("_count_field", F.col("aggregate_field").isin(COUNT_FIELD, COUNT_WITH_RESET_FIELD))
               .withColumn("_op", F.col("limit_operator"))
               .withColumn("_limit", F.col("limit_value").cast("string"))
               .withColumn("_reset", F.col("aggregate_field") == COUNT_WITH_RESET_FIELD))
     sequential = trailing.sequential_frames(seq_in, PARTITION, passthrough, "_w", PAYMENT_COLUMNS).drop("_violated")
-    if emit:
-        sequential = sequential.where(F.col(emit))
     frames = parallel.unionByName(sequential)
     value = rule_value(F.col("frame_rows"), F.col("frame_n"), F.col("frame_sum"), F.col("frame_min"),
                        F.col("frame_max"), F.col("aggregator"), F.col("aggregate_field"))

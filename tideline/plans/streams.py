@@ -14,7 +14,7 @@ from tideline.plans import loans, orders, shop
 from tideline.session import new_run_dir
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.tables import read_table, read_table_stream
-from tideline.streaming import jobs
+from tideline.streaming import jobs, rules_engine
 
 
 def user_pv_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,15 +89,27 @@ def order_match_stream(spark: SparkSession, folder: str) -> DataFrame:
                                 "order-match-stream-out")
 
 
+def _rules_engine(spark: SparkSession, folder: str) -> str:
+    """Run the live rules engine over both feeds; returns the folder of its outputs."""
+    run = new_run_dir(spark, "rules-engine-stream")
+    rules_engine.run_engine(read_table_stream(spark, folder, "payments"), read_table_stream(spark, folder, "rule_feed"),
+                            f"{run}/out", f"{run}/checkpoint")
+    return f"{run}/out"
+
+
 def rule_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The rules engine over the payment and rule-command streams; returns every alert."""
-    run = new_run_dir(spark, "rule-alerts-stream")
-    table = KeyedTable(spark, f"{run}/state", jobs._rule_keys(), jobs._rule_state_schema())
-    q = jobs.rule_alerts_stream(read_table_stream(spark, folder, "payments"),
-                                read_table_stream(spark, folder, "rule_feed"), table, f"{run}/alerts",
-                                f"{run}/checkpoint")
-    jobs.run_to_end(q)
-    return jobs.rule_alerts_so_far(table, f"{run}/alerts")
+    """Every alert of the live rules engine."""
+    return spark.read.parquet(f"{_rules_engine(spark, folder)}/alerts").drop("batch")
+
+
+def rule_evaluation_audit_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every evaluation of the live rules engine, with its value and verdict."""
+    return spark.read.parquet(f"{_rules_engine(spark, folder)}/audit").drop("batch")
+
+
+def rule_gauges_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluations, their mean latency and the alert rate of every ten seconds of the payment feed."""
+    return rules_engine.gauges_so_far(spark, _rules_engine(spark, folder))
 
 
 def word_count_stream_over(spark: SparkSession, messages: DataFrame) -> DataFrame:

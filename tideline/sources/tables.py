@@ -146,13 +146,13 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     """Read table ``name`` as a stream of the Parquet files in ``folder`` that carry its name.
 
     A folder of ordered part files, e.g. ``payments-00001.parquet``, is replayed file by file
-    in the order in which the files were written; a single ``payments.parquet`` is one micro-batch.
+    in the order in which the files were written; a single ``payments.parquet`` is one micro-batch. Any of these may
+    itself be a folder of part files, as Spark writes it.
     """
     schema = SCHEMAS[name]
     if columns is not None:
         schema = T.StructType([schema[c] for c in columns])
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
