@@ -133,3 +133,43 @@ def test_large_amounts_stay_exact_beside_null_amounts(spark, tables):
     folder = tables({"payments": [(1, T0, 7, None, big, "CRD", T0), (2, T0, 7, 3, None, "CRD", T0)]})
     got = R.candidate_rule_backtest(spark, folder).collect()
     assert {r.triggering_value for r in got} == {big}
+
+
+def test_incidents_cover_all_alerts(spark, sf0001):
+    gap = dt.timedelta(minutes=60)
+    alerts = {}
+    for r in R.rule_alerts(spark, sf0001).collect():
+        alerts.setdefault((r.rule_id, r.grouping_key), []).append(r)
+    want = set()
+    for key, found in alerts.items():
+        found.sort(key=lambda r: r.ingestion_time)
+        run = []
+        for r in [*found, None]:
+            if run and (r is None or r.ingestion_time - run[-1].ingestion_time > gap):
+                amounts = [x.payment_amount for x in run if x.payment_amount is not None]
+                want.add((*key, run[0].ingestion_time, run[-1].ingestion_time, len(run), len({x.transaction_id for x in run}),
+                          max(amounts, default=None)))
+                run = []
+            run.append(r)
+    assert want and {tuple(r) for r in R.alert_incidents(spark, sf0001).collect()} == want
+
+
+def test_retention_is_widest_window_plus_longest_delay(spark, tables):
+    # Made-up payments and rules; the paused rule has the wider window.
+    at = dt.datetime(2026, 11, 3, 10, tzinfo=UTC)
+    folder = tables({"payments": [(1, at, 7, 8, None, "CSH", at + dt.timedelta(microseconds=2500)), (2, at, 7, 8, None, "CSH", at)],
+                     "rule_feed": [(1, at, "1,(active),(payee_id),(),(payment_amount),(sum),(>),(100),(20)"),
+                                   (2, at, "2,(pause),(payee_id),(),(payment_amount),(sum),(>),(100),(90)")]})
+    assert [tuple(r) for r in R.payee_history_retention(spark, folder).collect()] == [("payments", 1_200_000, 3, 1_200_003)]
+
+
+def test_sums_beyond_64_bits_are_exact(spark, tables):
+    # Made-up amounts at the limit of their type.
+    big = Decimal("9999999999999999.99")
+    folder = tables({"payments": [(k, T0, 7, None, big, "CRD", T0) for k in range(40)],
+                     "rule_feed": feed(["1,(active),(payee_id),(),(payment_amount),(sum),(>),(100),(20)",
+                                        "2,(active),(payee_id),(),(payment_amount),(avg),(>),(100),(20)"])})
+    got = R.payee_trailing_aggregates(spark, folder).collect()
+    assert sorted(r.sum_amount for r in got) == [big * k for k in range(1, 41)] and {r.avg_amount for r in got} == {big}
+    sums = sorted(r.triggering_value for r in R.rule_alerts(spark, folder).where("rule_id = 1").collect())
+    assert sums == [big * k for k in range(1, 41)]

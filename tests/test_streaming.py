@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tideline.plans import loans, payments, sales, shop
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.tables import read_table, read_table_stream
-from tideline.streaming import jobs, rules_engine
+from tideline.streaming import chunks, jobs, rules_engine
 
 
 def split_into_files(spark, folder, name, order, parts, target):
@@ -172,3 +172,31 @@ def test_alerts_do_not_wait_for_the_next_rule(spark, tables, tmp_path):
                             str(tmp_path / "out"), str(tmp_path / "ck"))
     got = spark.read.parquet(str(tmp_path / "out/alerts"))
     assert sorted((r.transaction_id, r.triggering_value) for r in got.collect()) == [(2, 120), (3, 180)]
+
+
+def test_expiring_means_equal_batch(spark, folder, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream_twice(spark, folder, "payments", str(tmp_path), lambda s: chunks.expiring_means(s, out, ck))
+    assert rows(spark.read.parquet(out)) == rows(payments.keyed_mean_ttl(spark, folder))
+
+
+def test_pooled_alerts_equal_batch(spark, sf0001, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream_twice(spark, sf0001, "payments", str(tmp_path), lambda s: chunks.pooled_alerts(s, out, ck))
+    assert rows(spark.read.parquet(out)) == rows(payments.threshold_alerts_pooled(spark, sf0001))
+
+
+def test_corrections_count_the_late_event(spark, tables):
+    from tideline.plans import orders, streams
+
+    def message(offset: int, side: str, order: int, second: int) -> tuple:
+        # Made-up orders.
+        value = f'{{"createTime":{second * 1000},"orderId":"orderId:{order}","userId":"UserId:1","orderTag":"{side}","goodsId":1,"price":5,"cityId":1}}'
+        return offset, f"{side}_order", 0, datetime(2026, 11, 3, tzinfo=UTC), value
+
+    # By the time the small order 1 arrives, the topics are a thousand seconds further.
+    folder = tables({"order_feed": [message(1, "big", 1, 2000), message(2, "big", 2, 3000), message(3, "small", 2, 3001),
+                                    message(4, "small", 1, 2005)]})
+    got = {(r.action, r.order_id, r.status, r.big_msg_offset, r.small_msg_offset) for r in streams.order_match_corrections(spark, folder).collect()}
+    order = orders.order_match_eager(spark, folder).where("big_msg_offset = 1 and status = 'matched'").first().order_id
+    assert got == {("remove", order, "big_timeout", 1, None), ("add", order, "matched", 1, 4)}

@@ -244,7 +244,7 @@ def parse_transaction_lines(lines: DataFrame, line: str = "value") -> DataFrame:
     ben, ben_ok = num(3)
     ing, ing_ok = num(6)
     et_txt = fld(1)
-    et = F.when(et_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    et = F.when(et_txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                 times.instant_of(et_txt.try_cast("timestamp_ntz"), "UTC"))
     amt_txt = fld(5)
     amt = as_decimal(amt_txt, 18, 2)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from tideline.functions.compare import OPERATOR_SYMBOLS, SYMBOL_OPERATORS, limit_holds
 from tideline.functions.parse import DECIMAL_TEXT, INTEGER_TEXT
 from tideline.functions.times import utc_date
-from tideline.operators import trailing, windows
+from tideline.operators import sessions, trailing, windows
 from tideline.session import new_run_dir
 from tideline.sources.tables import PAYMENTS, read_table
 
@@ -460,6 +460,30 @@ def alerts_by_rule_daily(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("payment_amount").cast("decimal(38,2)").alias("amount")))
 
 
+def alert_incidents(spark: SparkSession, folder: str, gap_minutes: int = 60) -> DataFrame:
+    """Runs of alerts of one rule on one key without an hour's silence, all versions of the rule together."""
+    path = new_run_dir(spark, "alerts")  # alerts are costly to work out, and sessions read them several times
+    rule_alerts(spark, folder).select("rule_id", "grouping_key", "transaction_id", "payment_amount", F.unix_micros("ingestion_time").alias("at")
+                                      ).write.parquet(path)
+    runs = sessions.with_session_start(spark.read.parquet(path), ["rule_id", "grouping_key"], "at", gap_minutes * MINUTE_US)
+    return runs.groupBy("rule_id", "grouping_key", "session_start").agg(
+        F.max("at").alias("last"), F.count("*").alias("alerts"), F.count_distinct("transaction_id").alias("payments"),
+        F.max("payment_amount").alias("max_amount")).select(
+        "rule_id", "grouping_key", F.timestamp_micros("session_start").alias("first_alert"), F.timestamp_micros("last").alias("last_alert"),
+        "alerts", "payments", "max_amount")
+
+
+def payee_history_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How far back payments must be kept so that no value of a rule changes: the widest window and the longest delay of this feed."""
+    widest = rule_versions(spark, folder).where("rule_state = 'ACTIVE'").agg(
+        F.coalesce(F.max("window_minutes").cast("long") * 60_000, F.lit(0)).alias("widest_window_ms"))
+    delay = F.max(F.unix_micros("ingestion_time") - F.unix_micros("event_time"))
+    late = read_table(spark, folder, "payments", ["event_time", "ingestion_time"]).agg(
+        F.greatest(F.coalesce(F.ceil(delay / 1000), F.lit(0)), F.lit(0)).cast("long").alias("max_delay_ms"))
+    return widest.withColumn("feed", F.lit("payments")).join(late.withColumn("feed", F.lit("payments")), "feed").select(
+        "feed", "widest_window_ms", "max_delay_ms", (F.col("widest_window_ms") + F.col("max_delay_ms")).alias("retention_ms"))
+
+
 # -- single-rule jobs over the payment history -----------------------------------------------------
 
 def candidate_rule_backtest(spark: SparkSession, folder: str, limit: str = "2000", minutes: int = 60) -> DataFrame:

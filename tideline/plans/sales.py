@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ from tideline.sources.keyed import write_keyed
 from tideline.sources.tables import read_table
 
 IMAGE_COLUMNS = ["id", "dsp_org_name", "total_amount", "pay_amount", "is_delete", "created_date"]
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 REPORT_SCHEMA = T.StructType([
     T.StructField("customer_name", T.StringType()),
     T.StructField("total_amount", T.DecimalType(16, 2)),
@@ -20,18 +20,18 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def typed_images(images: DataFrame) -> DataFrame:
-    """Cast text images: id and is_delete long, amounts decimal(16,2), created_date wall-clock time."""
+def typed_images(images: DataFrame, *others: str) -> DataFrame:
+    """Cast text images: id and is_delete long, amounts decimal(16,2), created_date wall-clock time; ``others`` stay as they are."""
     def dec(c: str):
-        return F.when(F.col(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), F.col(c).try_cast("decimal(16,2)"))
+        return F.when(F.col(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), F.col(c).try_cast("decimal(16,2)"))
 
     return images.select(
         "binlog_offset", "row_index", "op", F.col("weight").cast("int").alias("weight"),
-        F.when(F.col("id").rlike(r"^[+-]?[0-9]+$"), F.col("id").try_cast("long")).alias("id"),
+        F.when(F.col("id").rlike(r"^[+-]?[0-9]+\z"), F.col("id").try_cast("long")).alias("id"),
         "dsp_org_name", dec("total_amount").alias("total_amount"), dec("pay_amount").alias("pay_amount"),
-        F.when(F.col("is_delete").rlike(r"^[+-]?[0-9]+$"), F.col("is_delete").try_cast("long")).alias("is_delete"),
+        F.when(F.col("is_delete").rlike(r"^[+-]?[0-9]+\z"), F.col("is_delete").try_cast("long")).alias("is_delete"),
         F.when(F.col("created_date").rlike(DATETIME_TEXT), F.col("created_date").try_cast("timestamp_ntz"))
-        .alias("created_date"))
+        .alias("created_date"), *others)
 
 
 def change_rows(binlog: DataFrame) -> DataFrame:
@@ -65,6 +65,24 @@ def sales_order_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return live.select("id", *[F.col("_r")[c].alias(c) for c in IMAGE_COLUMNS if c != "id"])
 
 
+def sales_order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order header, with the time span in which it was current.
+
+    The next image of an id closes its version, a delete too; numbering goes on when the id comes back.
+    """
+    binlog = read_table(spark, folder, "sales_binlog")
+    images = changelog.canal_images(binlog, "binlog_offset", "message", [*IMAGE_COLUMNS, "sale_order_status"])
+    rows = typed_images(images, "sale_order_status").where("op != 'UPDATE_BEFORE' and id is not null").join(
+        binlog.select("binlog_offset", "received_at"), "binlog_offset")
+    in_order = Window.partitionBy("id").orderBy("binlog_offset", "row_index")
+    spans = rows.select("*", F.lead("received_at").over(in_order).alias("valid_to"),
+                        F.coalesce(F.lead("op").over(in_order) == "DELETE", F.lit(False)).alias("deleted"))
+    opened = F.count(F.when(F.col("op") != "DELETE", 1)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return spans.withColumn("version", opened).where("op != 'DELETE'").select(
+        "id", "version", F.col("received_at").alias("valid_from"), "valid_to", "deleted", "dsp_org_name", "sale_order_status",
+        "total_amount", "pay_amount", "is_delete", "created_date")
+
+
 def sales_org_leaderboard(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """The three organisations with the highest paid amount on each day."""
     report = daily_report(sales_changelog_rows(spark, folder))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.parse import as_long, first_reason, is_integer_text
 from tideline.functions.text import split_fields
-from tideline.operators import approx, sequence, windows
+from tideline.operators import approx, sequence, sessions, windows
 from tideline.session import new_run_dir
 from tideline.sources import files
 from tideline.sources.keyed import write_keyed
@@ -55,6 +55,30 @@ def hot_items(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select("window_end", "rank", "item_id", "view_count")
 
 
+def hot_item_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Items that enter or leave the top three from one sliding window to the next."""
+    now = hot_items(spark, folder).select("window_end", "item_id", "rank")
+    before = now.withColumn("window_end", F.col("window_end") + F.expr(f"interval {WINDOW_SLIDE}"))
+    # An item in both windows gives two rows here, one in a single one.
+    both = now.withColumn("change", F.lit("entered")).unionByName(before.withColumn("change", F.lit("left")))
+    return both.groupBy("window_end", "item_id").agg(
+        F.min("change").alias("change"), F.min("rank").alias("rank"), F.count("*").alias("n")).where("n = 1").select(
+        "window_end", "item_id", "change", "rank")
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each user, parted by half an hour of silence, and what each held."""
+    lines = read_table(spark, folder, "user_behavior", ["user_id", "item_id", "behavior", "ts"])
+
+    def lines_with(behavior: str) -> Column:
+        return F.count(F.when(F.col("behavior") == behavior, 1))
+
+    return sessions.with_session_start(lines, ["user_id"], "ts", gap_seconds, name="start_ts").groupBy("user_id", "start_ts").agg(
+        F.max("ts").alias("end_ts"), F.count("*").alias("n_lines"), F.count_distinct("item_id").alias("n_items"),
+        lines_with("pv").alias("views"), lines_with("cart").alias("carts"), lines_with("fav").alias("favourites"),
+        lines_with("buy").alias("purchases"))
+
+
 def category_hot_items(spark: SparkSession, folder: str) -> DataFrame:
     """The three most viewed items of each category in each sliding window."""
     views = page_views(spark, folder, ("category_id",)).where(F.col("category_id").isNotNull())

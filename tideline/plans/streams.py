@@ -14,7 +14,7 @@ from tideline.plans import loans, orders, shop
 from tideline.session import new_run_dir
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.tables import read_table, read_table_stream
-from tideline.streaming import jobs, rules_engine
+from tideline.streaming import chunks, jobs, rules_engine
 
 
 def user_pv_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +34,33 @@ def threshold_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(jobs._CHUNK_OUT).parquet(f"{run}/alerts")
 
 
+def keyed_mean_ttl_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payee's mean of every three amounts; thirty seconds of silence end a partial chunk."""
+    run = new_run_dir(spark, "expiring-means")
+    jobs.run_to_end(chunks.expiring_means(read_table_stream(spark, folder, "payments"), f"{run}/means", f"{run}/checkpoint"))
+    return spark.read.schema(chunks.MEANS).parquet(f"{run}/means")
+
+
+def threshold_alerts_pooled_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every third large payment in each of four shards of payees."""
+    run = new_run_dir(spark, "pooled-alerts")
+    jobs.run_to_end(chunks.pooled_alerts(read_table_stream(spark, folder, "payments"), f"{run}/alerts", f"{run}/checkpoint"))
+    return spark.read.schema(chunks.POOLED).parquet(f"{run}/alerts")
+
+
+def order_match_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows to remove from and to add to the live reconciliation, once events that came too late for it are counted.
+
+    Both results are compared as multisets, so orders without late events cancel out.
+    """
+    live, full = (rows.where("status != 'pending'") for rows in (order_match_stream(spark, folder), orders.order_match_eager(spark, folder)))
+    columns = [F.col(c) for c in full.columns]
+    signed = live.withColumn("n", F.lit(-1)).unionByName(full.withColumn("n", F.lit(1)))
+    left = signed.groupBy(*full.columns).agg(F.sum("n").alias("n")).where("n != 0")
+    return left.select(F.when(F.col("n") < 0, "remove").otherwise("add").alias("action"), *columns,
+                       F.explode(F.array_repeat(F.lit(0), F.abs("n").cast("int"))).alias("_")).drop("_")
+
+
 def split_on_marker_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "runs-stream")
     q = jobs.split_on_marker_stream(read_table_stream(spark, folder, "user_behavior"), f"{run}/runs",
