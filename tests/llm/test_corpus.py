@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -76,7 +77,8 @@ def test_contexts_reveal_identifiers_and_redaction(spark):
     texts = [f"please reach me at user{k}@mail.example today" for k in range(30)] + ["please reach me at user-77-home today", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in identifiers.redact_identifiers(docs).collect()}
-    assert got[0] == got[30] == "please reach me at <email> today" and got[31] is None and got[32] == ""
+    assert got[0] == "please reach me at <email> today" and got[30] == "please reach me at <id> today" and got[31] is None and got[32] == ""
+    assert identifiers.find_identifiers(docs.withColumn("base", F.lit(1)).withColumn("seen", F.lit(1))).count() == len(texts)
 
 
 def test_revealed_identifiers_reveal_further_contexts(spark):
@@ -85,7 +87,7 @@ def test_revealed_identifiers_reveal_further_contexts(spark):
     texts += [f"{said} acct-{k}-x {then}" for k in range(30) for said, then in (("please reach me at", "today"), ("billed to account", "monthly"))]
     docs = spark.createDataFrame(list(enumerate([*texts, "billed to account acct-99-x monthly"])), "doc_id long, text string")
     got = {r.doc_id: r.text for r in identifiers.redact_identifiers(docs).collect()}
-    assert got[len(texts)] == "billed to account <email> monthly"
+    assert got[len(texts)] == "billed to account <id> monthly"
 
 
 def test_near_duplicates_equal_all_pairs(spark):
@@ -263,3 +265,39 @@ def test_licences_of_one_family_are_told_apart(spark):
              "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991", "Licensed under CC BY-SA 3.0."]
     assert licences_of(spark, texts) == [(k, x, 1) for k, x in enumerate(
         ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "GPL-2.0", "CC-BY-SA-3.0"))]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>Site</title><meta charset=utf-8><body><p>{}", "<head><title>Site</title><body><article><p>{}</article>",
+    "<body><form action=/><div>Menu</div><article><p>{}</article><input></form>", "<body><form><p>{}</form>",
+    "<body><div class='page has-sidebar'><p>{}<div class='site-footer'>All rights</div></div>",
+    "<body><div class='content-sidebar-wrap'><main><p>{}</main><div class='sidebar'>More</div></div>", "<title>Site</title><p>{}"])
+def test_articles_in_common_layouts(page):
+    story = "A story of seven rivers that cross the old town and which of them is longest in the dry season of the year by far"
+    assert page_text.read_page(page.format(story))[0] == story
+
+
+def test_headings_and_shared_paragraphs_stay(spark):
+    assert page_text.read_page("<article><h2 id='social-history'>Social history</h2><p>It was.</article>")[0] == "Social history\n\nIt was."
+    pages = [f"<body><article><p>The same first paragraph of every version<p>Version {k}</article></body>" for k in range(12)]
+    assert texts_of(spark, pages) == [f"The same first paragraph of every version\n\nVersion {k}" for k in range(12)]
+    forms = "<p>One two three four five six seven eight nine ten eleven<form>Your name <input></form>"
+    assert page_text.read_page(forms)[0] == "One two three four five six seven eight nine ten eleven"
+
+
+def test_items_match_whole_words_only():
+    matcher = decontamination.Matcher([(1, "yes"), (2, "old town")], decontamination.EDITS)
+    assert matcher.find("yesterday in the cold towns") == [] and matcher.find("") == []
+    assert sorted(matcher.find("Yes: the old town")) == [(1, 0, 3), (2, 0, 16)]
+
+
+def test_digits_of_any_script_are_no_letters():
+    assert len(languages.trigrams("\u0661\u0662 12 +")) == 0 < len(languages.trigrams("\u0627"))
+
+
+def test_long_texts_without_spaces_take_seconds():
+    model = toxicity.ToxicityModel(np.ones(toxicity.LETTERS ** 3), np.array([1]), np.array([1.0]), 0.0)
+    start = time.monotonic()
+    for text in ("\u6c34\u706b" * 500_000, "ab" * 500_000, "a" * 300_000):
+        assert identifiers.scan(text) == ([], []) and model.score(text)[0] <= 1
+    assert time.monotonic() - start < 60

@@ -25,6 +25,12 @@ def word_characters() -> np.ndarray:
     return np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 
 
+@lru_cache(1)
+def letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
 @lru_cache(1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, 2**bits of each."""

@@ -61,9 +61,10 @@ class Matcher:
     """Finds a block of items, given in plain form, in plain texts."""
 
     def __init__(self, items: list[Item], edits: float):
-        self.items, self.budget = items, [int(len(x) * edits) for _, x in items]
+        # With the spaces around it, an item is only found as whole words.
+        self.items, self.budget = [(n, f" {x} ") for n, x in items], [int(len(x) * edits) for _, x in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
-        for n, ((_, item), budget) in enumerate(zip(items, self.budget, strict=True)):
+        for n, ((_, item), budget) in enumerate(zip(self.items, self.budget, strict=True)):
             cuts = [len(item) * k // (budget + 1) for k in range(budget + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(item[start:end], []).append((n, end))
@@ -74,7 +75,7 @@ class Matcher:
 
     def find(self, text: str | None) -> list[tuple[int, int, int]]:
         """Each item found, with its fewest edits and where that copy ends in the plain text."""
-        text, found, tried = plain(text), {}, set()
+        text, found, tried = f" {plain(text)} ", {}, set()
         for at, places in self.automaton.iter(text):
             for n, end in places:
                 budget, item = self.budget[n], self.items[n][1]
@@ -88,7 +89,7 @@ class Matcher:
                 edits, stop = least_edits(item, text[low: (slot + 1) * (budget + 1) + len(item) + budget])
                 if edits <= budget and edits < found.get(n, (budget + 1,))[0]:
                     found[n] = edits, low + stop
-        return [(self.items[n][0], edits, end) for n, (edits, end) in found.items()]
+        return [(self.items[n][0], edits, max(0, end - 2)) for n, (edits, end) in found.items()]
 
 
 @lru_cache(2)

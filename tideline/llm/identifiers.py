@@ -26,7 +26,9 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What may be an identifier: at least five characters without a space, with a digit or an @ among them.
-VALUE = re.compile(r"[^\s\"'=,;<>()\[\]{}]*[0-9@][^\s\"'=,;<>()\[\]{}]*")
+VALUE, TELLING = re.compile(r"[^\s\"'=,;<>()\[\]{}]{5,}"), re.compile(r"[0-9@]")
+#: What redacted text says instead of a value that only its context reveals.
+REVEALED = "id"
 CONTEXT = 48
 #: A context must be seen with so many different seeds, and so large a share of its values must be trusted.
 SUPPORT, TRUST, ROUNDS = 5, 0.8, 3
@@ -82,8 +84,8 @@ def scan(text: str | None) -> tuple[list[Span], list[tuple]]:
     base = [*emails(text), *addresses(text), *numbers(text)]
     ends = sorted((start, end, kind) for kind, start, end in base)
     seen, covered, k = [], 0, 0
-    loose = [x.span() for x in VALUE.finditer(text)]
-    for start, end in sorted([(a, b) for a, b in loose if b - a >= 5] + [(a, b) for a, b, _ in ends]):
+    loose = [x.span() for x in VALUE.finditer(text) if TELLING.search(x.group())]
+    for start, end in sorted(loose + [(a, b) for a, b, _ in ends]):
         while k < len(ends) and ends[k][1] <= start:
             k += 1
         kind = next((x[2] for x in ends[k: k + 4] if x[:2] == (start, end)), None)
@@ -138,10 +140,10 @@ def find_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` without their text, with ``base``: spans by rule, and ``added``: spans revealed by context.
 
     Null and empty texts have no spans; repeated rows are treated alike. An added span never
-    overlaps one found by rule.
+    overlaps one found by rule. Columns ``base``, ``seen`` and ``added`` of ``docs`` are replaced.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.withColumn("__found", scanned(F.col(text))).drop(text).select("*", "__found.*").drop("__found").checkpoint()
+    rows = docs.withColumn("__found", scanned(F.col(text))).drop(text, "base", "seen", "added").select("*", "__found.*").drop("__found").checkpoint()
     rows = rows.withColumn("__row", F.monotonically_increasing_id())
     seen = rows.select("__row", F.explode("seen").alias("at")).select("__row", "at.*").withColumn(
         "context", F.explode("contexts"))
@@ -194,7 +196,8 @@ def redact_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """All rows of ``docs`` with every identifier in their text replaced by its kind."""
     rows = docs.withColumn("__digest", F.xxhash64(text))
     found = (find_identifiers(rows.select(F.col(key).alias("__key"), "__digest", text), text)
-             .select("__key", F.col("__digest").alias("__same"), F.concat("base", "added").alias("__spans"))
+             .select("__key", F.col("__digest").alias("__same"), F.concat("base", F.expr(
+                 f"transform(added, x -> named_struct('kind', '{REVEALED}', 'start', x.start, 'end', x.end))")).alias("__spans"))
              .where(F.size("__spans") > 0).dropDuplicates(["__key", "__same"]))
     return (rows.join(found, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__digest") == F.col("__same")), "left")
             .withColumn(text, redact(F.col(text), F.col("__spans"))).select(docs.columns))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.chars import code_points, word_characters
+from tideline.llm.chars import code_points, letters
 
 BUCKETS = 1 << 14
 #: Log-likelihood that one more language must gain, for each doubling of the text's length.
@@ -30,10 +30,10 @@ RESULT = "lang string, score double, fits boolean, shares map<string,double>"
 def trigrams(text: str) -> np.ndarray:
     """Bucket of each character trigram; digits and signs count as spaces. Empty if there is no letter."""
     codes = code_points(f" {text.lower()} ")
-    letters = word_characters()[codes] & ((codes < 48) | (codes > 57))
-    if not letters.any():
+    found = letters()[codes]
+    if not found.any():
         return np.empty(0, np.int64)
-    codes = np.where(letters, codes, np.uint32(32))
+    codes = np.where(found, codes, np.uint32(32))
     mixed = (codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1]) * np.uint32(0x85EBCA77) + codes[2:]
     return (mixed * np.uint32(0xC2B2AE3D) >> np.uint32(18)).astype(np.int64)
 

@@ -3,7 +3,8 @@
 Every element is hashed with all that it holds, in articles too. Spark counts on how many
 pages of a host each such subtree occurs; subtrees on many of them are the site's template and
 are deleted. Parts that differ from page to page but say what they are, such as menus, footers
-and adverts, are left out by their tags, roles and class names.
+and adverts, are left out by their tags, roles and class names. Forms, and parts whose names only hint at
+such a thing ("has-sidebar"), are doubtful: their text goes if there is enough other text on the page.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ CONTENT = frozenset(("article", "main"))
 #: Short ones of these, such as a table cell "Yes", are on many pages by chance: alone they are no template below so many words.
 PIECES = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p summary tbody td tfoot th thead tr".split())
 PIECE_WORDS = 5
-LEFT_OUT = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script select style svg
-template textarea""".split())
+LEFT_OUT = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object script select style svg
+template textarea title""".split())
+HEAD = frozenset("base link meta noscript script style template title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A doubtful part is kept if it has so many times the words of all the rest.
+DOUBTFUL = 10
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in class names and ids of parts that are not the article.
 FURNITURE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -51,8 +56,10 @@ class Page(HTMLParser):
     def __init__(self, template: frozenset[int]):
         super().__init__(convert_charrefs=True)
         self.template, self.subtrees = template, set[int]()
-        self.blocks: list[str] = []
+        self.blocks: list[tuple[str, int]] = []  # texts, each with the number of the doubtful part it is in, or 0
         self.words: list[str] = []
+        self.around = [0]  # for each doubtful part, the number of that around it
+        self.doubts = [0]  # the doubtful part that each open element is in
         self.n_words = self.n_links = 0
         # Of each open element: tag, left out, in an article, what its subtree's hash is made of, numbers of blocks, words and
         # links before it.
@@ -62,12 +69,14 @@ class Page(HTMLParser):
         text = SPACE.sub(" ", "".join(self.words)).strip()
         self.words = []
         if text:
-            self.blocks.append(text)
+            self.blocks.append((text, self.doubts[-1]))
             self.n_words += text.count(" ") + 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.words.append(" ")
+        if tag not in HEAD and self.open and self.open[-1][0] == "head":
+            self.close_from(len(self.open) - 1)
         if tag in BLOCKS:
             self.end_block()
             for k in range(len(self.open) - 1, -1, -1):  # a block ends an open paragraph, an item the one before it
@@ -80,10 +89,19 @@ class Page(HTMLParser):
             return
         out, inside = (self.open[-1][1], self.open[-1][2]) if self.open else (False, False)
         given = {k: v or "" for k, v in attrs}
-        names = set(NAME_PARTS.findall(f"{given.get('class', '')} {given.get('id', '')}".lower()))
+        whole = f"{given.get('class', '')} {given.get('id', '')}".lower()
+        names = set(NAME_PARTS.findall(whole))
+        named = tag not in ("html", "body") and tag not in HEADINGS
         out = (out or tag in LEFT_OUT or tag == "header" and not inside or given.get("role", "").lower() in ROLES
-               or tag not in ("html", "body") and bool(names & FURNITURE) or "hidden" in given)
+               or named and not FURNITURE.isdisjoint(whole.split()) or "hidden" in given)
         content = inside or tag in CONTENT and not out
+        doubt = self.doubts[-1]
+        if tag in CONTENT and not out:
+            doubt = 0
+        elif not out and (tag == "form" or named and not FURNITURE.isdisjoint(names)):
+            self.around.append(doubt)
+            doubt = len(self.around) - 1
+        self.doubts.append(doubt)
         self.open.append((tag, out, content, [tag, *sorted(names)], len(self.blocks), self.n_words, self.n_links))
         self.n_links += tag == "a"
 
@@ -99,6 +117,7 @@ class Page(HTMLParser):
             if tag in BLOCKS:
                 self.end_block()
             self.open.pop()
+            self.doubts.pop()
             if tag in ("html", "body", "head"):
                 continue
             whole = digest("\x00".join(parts))
@@ -106,11 +125,26 @@ class Page(HTMLParser):
                 self.open[-1][3].append(str(whole))
             words = self.n_words - words
             menu_item = self.n_links > links and not content
-            if tag in BLOCKS and words and (tag not in PIECES or words >= PIECE_WORDS or menu_item):
+            if tag in BLOCKS and words and (tag not in PIECES or words >= PIECE_WORDS and not content or menu_item):
                 self.subtrees.add(whole)
                 if whole in self.template:
                     del self.blocks[before:]
 
+    def text(self) -> str:
+        """The blocks that count. Of doubtful parts, outer ones are decided on first."""
+        own, within = [0] * len(self.around), [0] * len(self.around)
+        for block, doubt in self.blocks:
+            own[doubt] += block.count(" ") + 1
+        for doubt in range(len(own) - 1, 0, -1):
+            within[doubt] += own[doubt]
+            within[self.around[doubt]] += within[doubt]
+        kept, words = {0}, own[0]
+        for doubt in range(1, len(own)):
+            if self.around[doubt] in kept and within[doubt] > DOUBTFUL * words:
+                kept.add(doubt)
+                words += own[doubt]
+        return "\n\n".join(block for block, doubt in self.blocks if doubt in kept)
+
     def handle_data(self, data: str) -> None:
         if self.open:
             self.open[-1][3].append(data)
@@ -128,7 +162,7 @@ def read_page(html: str | None, template: frozenset[int] = frozenset()) -> tuple
     page.close()
     page.end_block()
     page.close_from(0)
-    return "\n\n".join(page.blocks), page.subtrees
+    return page.text(), page.subtrees
 
 
 def subtrees(html: Column) -> Column:

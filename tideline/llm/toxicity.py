@@ -25,7 +25,7 @@ from tideline.llm.chars import Words, code_points, mix
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "<": "c", "€": "e", "*": "aeiou"}
 SPACED = re.compile(r"(?<!\w)(?:\w[ .\-_*]{1,2}){2,}\w(?!\w)")
-STRETCHED = re.compile(r"\w*([^\W\d_])\1\1\w*")
+WORD, STRETCHED = re.compile(r"\w+"), re.compile(r"([^\W\d_])\1\1")
 SEPARATORS = frozenset(" .-_*")
 ENDS = ".,;:!?\"'()[]{}*#%&$-_…»«"
 #: Log-probabilities of a replaced letter, and of a sign, digit or repeated letter that stands for nothing.
@@ -111,7 +111,7 @@ class ToxicityModel:
         noisy.update(SPACED.findall(text))
         codes = code_points(text)
         if ((codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:])).any():
-            noisy.update(x.group() for x in STRETCHED.finditer(text))
+            noisy.update(x for x in WORD.findall(text) if STRETCHED.search(x))
         return {x: self.restore(x) for x in noisy}
 
     def score(self, text: str | None) -> tuple[float, dict[str, str]]:
