@@ -108,8 +108,11 @@ def chunk_counts(docs: DataFrame, least: int) -> DataFrame:
 
 
 def together(counts: DataFrame, *keys: str) -> DataFrame:
-    """Rows with equal ``keys`` one after the other in one task. There are few for each task that counted, and source."""
-    return counts.repartition(*keys).sortWithinPartitions(*keys)
+    """Rows in the order of ``place``, a hash of ``keys``, so that those with equal keys are close together in one task.
+
+    There are few of them for each task that counted, and source. Whole numbers sort far faster than texts.
+    """
+    return counts.repartition(*keys).withColumn("place", F.xxhash64(*keys)).sortWithinPartitions("place")
 
 
 def term_counts(chunks: DataFrame, least: int) -> DataFrame:
@@ -119,7 +122,7 @@ def term_counts(chunks: DataFrame, least: int) -> DataFrame:
         return sum(x.num_rows for x in held) >= COUNTED_ROWS
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, full, ("item",)):
+        for batch in gathered(batches, full, ("place",)):
             chunks = batch["item"].dictionary_encode()
             terms = pc.split_pattern_regex(pc.ascii_lower(chunks.dictionary), BETWEEN_TERMS)
             of, terms = pc.list_parent_indices(terms), terms.flatten()
@@ -138,7 +141,7 @@ def term_counts(chunks: DataFrame, least: int) -> DataFrame:
             yield counted(batch["lang"].take(row), batch["source"].take(row), terms.take(pa.array(term[at])), doc, n)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, full, ("lang", "item")):
+        for batch in gathered(batches, full, ("place",)):
             key = codes(batch["lang"], batch["item"], batch["source"])
             at, doc, n = fold(key, batch["doc"].to_numpy(), batch["n"].to_numpy(), least)
             # No document is in two sources.
