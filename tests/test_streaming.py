@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tideline.plans import loans, payments, sales, shop
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.tables import read_table, read_table_stream
-from tideline.streaming import chunks, jobs, rules_engine
+from tideline.streaming import chunks, jobs, order_matching, rankings, rules_engine
 
 
 def split_into_files(spark, folder, name, order, parts, target):
@@ -27,20 +27,26 @@ def split_into_files(spark, folder, name, order, parts, target):
     numbered.unpersist()
 
 
+def drain(query):
+    """Wait for a started query; jobs of several queries return None and have ended already."""
+    if query is not None:
+        jobs.run_to_end(query)
+
+
 def stream_twice(spark, folder, name, tmp, build, between=lambda: None):
     """Run the stream over the first half of the files, stop, call ``between``, add the rest, restart."""
     src = f"{tmp}/src"
     part_dir = f"{tmp}/parts"
     os.makedirs(src)
     split_into_files(spark, folder, name, ORDERS[name], 6, part_dir)
-    files = sorted(os.listdir(part_dir))
+    files = sorted(f for f in os.listdir(part_dir) if f.startswith(name))
     for f in files[:3]:
         os.rename(f"{part_dir}/{f}", f"{src}/{f}")
-    jobs.run_to_end(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
+    drain(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
     between()
     for f in files[3:]:
         os.rename(f"{part_dir}/{f}", f"{src}/{f}")
-    jobs.run_to_end(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
+    drain(build(read_table_stream(spark, src, name, max_files_per_trigger=1)))
 
 
 ORDERS = {"order_feed": ["msg_offset"], "payments": ["ingestion_time", "transaction_id"], "user_behavior": ["line_no"],
@@ -93,24 +99,24 @@ def test_loan_stream_equals_batch(spark, folder, tmp_path):
 def test_hot_items_stream_matches_sql(spark, folder, tmp_path):
     from tideline.testing.oracle import compare
 
-    table = KeyedTable(spark, str(tmp_path / "t"), jobs.HOT_KEYS, jobs.HOT_STATE_SCHEMA)
-    ck = str(tmp_path / "ck")
-    stream_twice(spark, folder, "user_behavior", str(tmp_path), lambda s: jobs.hot_items_stream(s, table, ck),
-                 lambda: jobs.hot_items_so_far(table).collect())
-    ok, msg = compare(jobs.hot_items_so_far(table), folder, shop.HOT_ITEMS_STREAM_SQL)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream_twice(spark, folder, "user_behavior", str(tmp_path), lambda s: rankings.run_ranking(s, out, ck),
+                 lambda: rankings.rankings_so_far(spark, out, ck).collect())
+    ok, msg = compare(rankings.rankings_so_far(spark, out, ck), folder, shop.HOT_ITEMS_STREAM_SQL)
     assert ok, msg
 
 
 def test_order_match_stream_matches_model(spark, folder, tmp_path):
     from tests.stream_oracles import order_match_stream_expected
 
-    table = KeyedTable(spark, str(tmp_path / "t"), jobs.MATCH_KEYS, jobs.MATCH_STATE_SCHEMA)
-    ck = str(tmp_path / "ck")
-    stream_twice(spark, folder, "order_feed", str(tmp_path), lambda s: jobs.order_match_stream(s, table, ck),
-                 lambda: jobs.order_matches_so_far(table).collect())
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream_twice(spark, folder, "order_feed", str(tmp_path), lambda s: order_matching.run_matching(s, out, ck),
+                 lambda: order_matching.matches_so_far(spark, out, ck).collect())
     got = sorted(((r.order_id, r.status, r.big_msg_offset, r.small_msg_offset)
-                  for r in jobs.order_matches_so_far(table).collect()), key=repr)
+                  for r in order_matching.matches_so_far(spark, out, ck).collect()), key=repr)
     assert got == sorted(order_match_stream_expected(folder), key=repr)
+    # Timeouts were written when they fired, not only at the end.
+    assert spark.read.parquet(f"{out}/matches").where("output = 'big_timeout' and status = 'big_timeout'").count() > 0
 
 
 @pytest.fixture()

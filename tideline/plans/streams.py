@@ -14,7 +14,7 @@ from tideline.plans import loans, orders, shop
 from tideline.session import new_run_dir
 from tideline.sources.keyed import KeyedTable
 from tideline.sources.tables import read_table, read_table_stream
-from tideline.streaming import chunks, jobs, rules_engine
+from tideline.streaming import chunks, jobs, order_matching, rankings, rules_engine
 
 
 def user_pv_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,22 +98,15 @@ def order_city_detail_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hot_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hot items over the click log read as a stream; windows still open at the end are ranked too."""
     run = new_run_dir(spark, "hot-items-stream")
-    table = KeyedTable(spark, f"{run}/table", jobs.HOT_KEYS, jobs.HOT_STATE_SCHEMA)
-    q = jobs.hot_items_stream(read_table_stream(spark, folder, "user_behavior"), table, f"{run}/checkpoint")
-    jobs.run_to_end(q)
-    return jobs.hot_items_so_far(table)
+    rankings.run_ranking(read_table_stream(spark, folder, "user_behavior"), f"{run}/out", f"{run}/checkpoint")
+    return rankings.rankings_so_far(spark, f"{run}/out", f"{run}/checkpoint")
 
 
 def order_match_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Sixty-second reconciliation over the order topics read as a stream; matches and timeouts routed."""
+    """Sixty-second reconciliation over the order topics read as a stream; timeouts have outputs of their own."""
     run = new_run_dir(spark, "order-match-stream")
-    table = KeyedTable(spark, f"{run}/table", jobs.MATCH_KEYS, jobs.MATCH_STATE_SCHEMA)
-    q = jobs.order_match_stream(read_table_stream(spark, folder, "order_feed"), table, f"{run}/checkpoint")
-    jobs.run_to_end(q)
-    return orders.route_outputs(spark, jobs.order_matches_so_far(table), F.col("status"), {"main": ["matched", "pending", "superseded"],
-                                                              "big_timeout": ["big_timeout"],
-                                                              "small_timeout": ["small_timeout"]},
-                                "order-match-stream-out")
+    order_matching.run_matching(read_table_stream(spark, folder, "order_feed"), f"{run}/out", f"{run}/checkpoint")
+    return order_matching.matches_so_far(spark, f"{run}/out", f"{run}/checkpoint")
 
 
 def _rules_engine(spark: SparkSession, folder: str) -> str:
