@@ -22,6 +22,7 @@ from tideline.functions.compare import OPERATOR_SYMBOLS, SYMBOL_OPERATORS, limit
 from tideline.functions.parse import DECIMAL_TEXT, INTEGER_TEXT
 from tideline.functions.times import utc_date
 from tideline.operators import sessions, trailing, windows
+from tideline.operators.spans import NUMBER_BITS, points_in_spans
 from tideline.session import new_run_dir
 from tideline.sources.tables import PAYMENTS, read_table
 
@@ -36,8 +37,6 @@ RULE_FIELDS = [AMOUNT_FIELD, COUNT_FIELD, COUNT_WITH_RESET_FIELD]
 PAYMENT_COLUMNS = PAYMENTS.fieldNames()
 OPERATOR_NAMES = list(OPERATOR_SYMBOLS)
 MINUTE_US = 60_000_000
-# Largest version table that is broadcast to every task for the range join of payments.
-MAX_BROADCAST_VERSIONS = 100_000
 
 COMMAND_COLUMNS = ["rule_id", "rule_state", "control_type", "grouping_keys", "unique_fields", "aggregate_field",
                    "aggregator", "limit_operator", "limit_value", "window_minutes"]
@@ -203,10 +202,6 @@ def clear_epochs(commands: DataFrame) -> DataFrame:
 
 # -- fan-out -------------------------------------------------------------------------------------
 
-def _in_span(ts: Column, start: Column, end: Column) -> Column:
-    return (start.isNull() | (ts >= start)) & (end.isNull() | (ts < end))
-
-
 def grouping_key(keys: Column) -> Column:
     """``{name=value;...}`` of the payment columns named in ``keys``; null prints as ``null``.
 
@@ -228,33 +223,30 @@ def grouping_key(keys: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(pairs, ";"), F.lit("}"))
 
 
-def fan_out(payments: DataFrame, versions: DataFrame, epochs: DataFrame) -> DataFrame:
-    """Each payment once per version in force at its arrival, with its grouping key and epoch.
+def rule_spans(versions: DataFrame, epochs: DataFrame) -> DataFrame:
+    """Versions cut at the commands that clear all state: one row per version and epoch, in force from ``_from`` to before ``_to``.
 
-    Versions and epochs are spans of arrival time; both come from the command feed. They are
-    combined into one small span table, broadcast when its size is checked to be small, and
-    otherwise joined through day buckets.
+    Each row has the widest window of its rule, and whether one of the rule's counts resets.
     """
     per_rule = Window.partitionBy("rule_id", "generation")
     versions = (versions
                 .withColumn("_bucket", F.max("window_minutes").over(per_rule).cast("long") * MINUTE_US)
                 .withColumn("_sequential", F.max((F.col("aggregate_field") == COUNT_WITH_RESET_FIELD).cast("int"))
                             .over(per_rule) == 1))
-    spans = (versions.crossJoin(epochs)
-             .withColumn("_from", F.greatest(F.col("valid_from"), F.coalesce(F.col("epoch_from"), F.col("valid_from"))))
-             .withColumn("_to", F.least(F.col("valid_to"), F.col("epoch_to")))
-             .where(F.col("_to").isNull() | (F.col("_from") < F.col("_to"))))
-    n_spans = spans.count()
-    if n_spans <= MAX_BROADCAST_VERSIONS:
-        joined = payments.join(F.broadcast(spans), _in_span(F.col("ingestion_time"), F.col("_from"), F.col("_to")))
-    else:
-        bounds = payments.agg(F.max("ingestion_time").alias("_hi"))
-        day = F.floor(F.unix_seconds(F.col("ingestion_time")) / 86400)
-        sb = (spans.crossJoin(bounds)
-              .withColumn("_day", F.explode(F.sequence(F.floor(F.unix_seconds("_from") / 86400),
-                                                       F.floor(F.unix_seconds(F.coalesce("_to", "_hi")) / 86400)))))
-        joined = (payments.withColumn("_day", day).join(sb, "_day")
-                  .where(_in_span(F.col("ingestion_time"), F.col("_from"), F.col("_to"))).drop("_day", "_hi"))
+    valid_from, valid_to, epoch_from, epoch_to = (F.unix_micros(c) for c in ("valid_from", "valid_to", "epoch_from", "epoch_to"))
+    first = points_in_spans(versions, epochs, valid_from, epoch_from, epoch_to).withColumn("_from", F.col("valid_from"))
+    later = points_in_spans(epochs, versions, epoch_from, valid_from, valid_to).where("epoch_from > valid_from").withColumn(
+        "_from", F.col("epoch_from"))
+    return first.unionByName(later).withColumn("_to", F.least("valid_to", "epoch_to")).where("_to is null or _from < _to")
+
+
+def fan_out(payments: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each payment once per version in force at its arrival, with its grouping key and epoch.
+
+    ``spans`` are those of :func:`rule_spans`. Read from a written table their size is known, and Spark
+    broadcasts them only if they are small.
+    """
+    joined = points_in_spans(payments, spans, *[F.unix_micros(c) for c in ("ingestion_time", "_from", "_to")])
     return (joined.withColumn("grouping_key", grouping_key(F.col("grouping_keys")))
             .withColumn("paused", F.col("rule_state") == "PAUSE"))
 
@@ -265,10 +257,14 @@ def rule_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return fo.select("transaction_id", "ingestion_time", "event_time", "rule_id", "version", "grouping_key", "paused")
 
 
-def _fanout(spark: SparkSession, folder: str) -> DataFrame:
-    commands = rule_commands(spark, folder)
-    versions = versions_of(commands)
-    return fan_out(read_table(spark, folder, "payments"), versions, clear_epochs(commands))
+def _fanout(spark: SparkSession, folder: str, commands: DataFrame | None = None) -> DataFrame:
+    commands = rule_commands(spark, folder) if commands is None else commands
+    path = new_run_dir(spark, "rule-spans")
+    versions, epochs = versions_of(commands).persist(), clear_epochs(commands).persist()
+    rule_spans(versions, epochs).write.parquet(path)
+    versions.unpersist()
+    epochs.unpersist()
+    return fan_out(read_table(spark, folder, "payments"), spark.read.parquet(path))
 
 
 # -- evaluation ----------------------------------------------------------------------------------
@@ -355,17 +351,16 @@ def run_rules_engine(spark: SparkSession, folder: str, out: str) -> DataFrame:
     reasons). Returns the alert rows.
     """
     commands = parse_rule_lines(read_table(spark, folder, "rule_feed"), with_line=True).persist()
-    versions = versions_of(commands).persist()
-    fanned = fan_out(read_table(spark, folder, "payments"), versions, clear_epochs(commands))
-    ev = evaluate_rules(fanned).persist()
-    ev.select("rule_id", "version", "grouping_key", "transaction_id", "ingestion_time", "triggering_value",
-              "violated").write.mode("errorifexists").parquet(f"{out}/audit")
-    alerts = ev.where("violated").select(*ALERT_COLUMNS)
+    versions = versions_of(commands)
+    found = evaluate_rules(_fanout(spark, folder, commands))
+    found.select(*ALERT_COLUMNS, "violated").write.mode("errorifexists").parquet(f"{out}/audit")
+    alerts = spark.read.schema(found.select(*ALERT_COLUMNS, "violated").schema).parquet(f"{out}/audit").where("violated").select(*ALERT_COLUMNS)
     alert_messages(alerts, versions).write.mode("errorifexists").text(f"{out}/alerts")
     exports = exports_of(commands, versions)
     exports.select(F.to_json(F.struct("*")).alias("value")).write.mode("errorifexists").text(f"{out}/exports")
     commands.where(~F.col("accepted")).select("seq", "received_at", "reason", "line").write.mode("errorifexists").parquet(
         f"{out}/rejected_rules")
+    commands.unpersist()
     return alerts
 
 
@@ -413,8 +408,9 @@ VERSION_FIELDS = ["rule_id", "version", "rule_state", "grouping_keys", "aggregat
 def exports_of(commands: DataFrame, versions: DataFrame) -> DataFrame:
     exports = commands.where("accepted AND rule_state = 'CONTROL' AND control_type = 'EXPORT_RULES_CURRENT'")
     ex = exports.select(F.col("seq").alias("export_seq"), F.col("received_at").alias("export_time"))
-    open_at = (F.col("seq") < F.col("export_seq")) & (F.col("close_seq").isNull() | (F.col("close_seq") > F.col("export_seq")))
-    return ex.join(versions, open_at).select("export_seq", "export_time", *VERSION_FIELDS)
+    # An export and an opening or closing command never share a number.
+    stored = points_in_spans(ex, versions, F.col("export_seq"), F.col("seq"), F.col("close_seq"), NUMBER_BITS)
+    return stored.select("export_seq", "export_time", *VERSION_FIELDS)
 
 
 def current_rules_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,10 +423,10 @@ def stored_rule_count(spark: SparkSession, folder: str) -> DataFrame:
     """After each accepted command, how many rules are stored (active or paused)."""
     commands = rule_commands(spark, folder)
     versions = versions_of(commands).select(F.col("seq").alias("_open"), F.col("close_seq").alias("_close"))
-    acc = commands.where("accepted").select("seq", "received_at")
-    open_after = (F.col("_open") <= F.col("seq")) & (F.col("_close").isNull() | (F.col("_close") > F.col("seq")))
-    return (acc.join(versions, open_after, "left")
-            .groupBy("seq", "received_at").agg(F.count("_open").alias("stored_rules")))
+    taken = commands.where("accepted").select("seq", "received_at")
+    stored = points_in_spans(taken, versions, F.col("seq"), F.col("_open"), F.col("_close"), NUMBER_BITS).groupBy("seq").agg(
+        F.count("*").alias("stored_rules"))
+    return taken.join(stored, "seq", "left").select("seq", "received_at", F.coalesce("stored_rules", F.lit(0)).alias("stored_rules"))
 
 
 def alert_rate(spark: SparkSession, folder: str) -> DataFrame:
