@@ -3,11 +3,13 @@ import os
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import models
+from tideline.operators import trailing
 from tideline.operators.trailing import range_frames
 from tideline.plans import rules as R
 from tideline.testing.oracle import compare
@@ -121,6 +123,35 @@ def test_range_frames_brute_force(cands, queries):
             assert r["min"][k] == v[mv].min() and r["max"][k] == v[mv].max()
 
 
+def test_history_of_earlier_blocks_brute_force():
+    rnd = np.random.default_rng(3)
+    e, v, has = rnd.integers(0, 50, 300), rnd.integers(-9, 9, 300), rnd.random(300) < 0.8
+    history = trailing.History()
+    for k in range(0, 300, 23):
+        history.add(e[k:k + 23], v[k:k + 23], has[k:k + 23])
+    lo = rnd.integers(0, 50, 80)
+    hi = lo + rnd.integers(0, 20, 80)
+    none = np.array([], np.int64)
+    r = range_frames(none, none, none, none, lo, lo, hi)
+    history.add_to(r, np.arange(80), lo, hi)
+    for k in range(80):
+        m = (e >= lo[k]) & (e <= hi[k])
+        seen = v[m & has]
+        assert (r["rows"][k], r["n"][k], r["sum"][k]) == (m.sum(), len(seen), seen.sum())
+        if len(seen):
+            assert (r["min"][k], r["max"][k]) == (seen.min(), seen.max())
+    assert len(history.runs) < 7
+
+
+def test_blocks_are_bounded_and_keep_arrivals_together(monkeypatch):
+    monkeypatch.setattr(trailing, "BLOCK", 4)
+    arrivals = [1, 1, 2, 3, 3, 3, 3, 3, 3, 4, 5, 6, 7, 8, 9, 9]
+    batches = [pa.record_batch({"at": arrivals[k:k + 2]}) for k in range(0, 16, 2)]
+    blocks = [b["at"].to_pylist() for b in trailing._blocks(iter(batches), ["at"])]
+    assert sum(blocks, []) == arrivals and len(blocks) == 3
+    assert all(a[-1] != b[0] for a, b in zip(blocks, blocks[1:]))
+
+
 def test_limits_with_spaces_are_rejected(spark, tables):
     line = "1,(active),(payee_id),,(payment_amount),(sum),(>),({}),(1)"
     folder = tables({"rule_feed": feed([line.format(x) for x in ("20", "20 ", " 20", "2.5")])})
