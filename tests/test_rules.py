@@ -152,6 +152,15 @@ def test_blocks_are_bounded_and_keep_arrivals_together(monkeypatch):
     assert all(a[-1] != b[0] for a, b in zip(blocks, blocks[1:]))
 
 
+def test_alert_messages_are_stored_compressed(spark, tables, tmp_path):
+    # Made-up payments.
+    folder = tables({"payments": [(k, T0, 7, None, Decimal("30.00"), "CRD", T0) for k in range(3)], "rule_feed": feed(EXAMPLE_RULES[:1])})
+    alerts = R.run_rules_engine(spark, folder, str(tmp_path / "out"))
+    files = list((tmp_path / "out/alerts").glob("part-*"))
+    assert files and all(f.suffix == ".gz" for f in files)
+    assert spark.read.text(str(tmp_path / "out/alerts")).count() == alerts.count() == 3
+
+
 def test_limits_with_spaces_are_rejected(spark, tables):
     line = "1,(active),(payee_id),,(payment_amount),(sum),(>),({}),(1)"
     folder = tables({"rule_feed": feed([line.format(x) for x in ("20", "20 ", " 20", "2.5")])})
