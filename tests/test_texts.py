@@ -1,4 +1,8 @@
+from datetime import datetime, timedelta, timezone
+
 from tideline.plans import leagues, texts
+from tideline.sources.keyed import KeyedTable
+from tideline.streaming import jobs
 
 
 def test_tokens_follow_java_split(spark, tables):
@@ -23,3 +27,19 @@ def test_season_counts_keep_names_exact(spark, tables):
 def test_line_separator_after_a_space_is_a_token(spark, tables):
     folder = tables({"documents": [(1, "foo \u2028", "en", "s", 5)]})
     assert [r.word for r in texts.document_tokens(spark, folder).orderBy("position").collect()] == ["foo", "\u2028"]
+
+
+def test_word_counts_of_a_stream_add_up_in_the_table(spark, tmp_path):
+    """A late message counts too, and the table is the only state."""
+    at = datetime(2026, 11, 2, tzinfo=timezone.utc)
+    schema = "text string, event_time timestamp"
+    table = KeyedTable(spark, str(tmp_path / "table"), ["window_end", "word"],
+                       spark.createDataFrame([], "window_end timestamp, word string, n long").schema)
+    # Made-up messages; the last part begins a minute behind.
+    for part in ([("a b a", 1), ("b", 62)], [("a", 63), ("b", 64)], [("a c", 2)]):
+        spark.createDataFrame([(text, at + timedelta(seconds=s)) for text, s in part], schema).write.mode("append").parquet(str(tmp_path / "in"))
+        query = jobs.word_count_stream(spark.readStream.schema(schema).parquet(str(tmp_path / "in")), table, str(tmp_path / "ck"))
+        jobs.run_to_end(query)
+    got = {(r.word, int((r.window_end.astimezone(timezone.utc) - at).total_seconds())): r.n for r in table.read().collect()}
+    assert got == {("a", 5): 3, ("b", 5): 1, ("c", 5): 1, ("a", 65): 1, ("b", 65): 2}
+    assert not list((tmp_path / "ck").glob("state/*"))

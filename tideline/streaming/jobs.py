@@ -44,14 +44,17 @@ def word_count_stream(messages: DataFrame, table: KeyedTable, checkpoint: str, t
                       ts: str = "event_time", available_now: bool = True) -> StreamingQuery:
     """Windowed word counts upserted into ``table`` keyed by (window_end, word).
 
-    Event time rises with the feed, so a zero watermark delay closes windows without dropping rows.
+    Each micro-batch is counted by itself and added to what the table holds for its words, so the table is the only state
+    and no row is dropped as late.
     """
-    counts = texts.word_counts(messages.withWatermark(ts, "0 seconds"), text, ts)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, upserts=batch)
+        counts = texts.word_counts(batch, text, ts)
+        if table.last_batch() is not None:
+            known = table.read().join(counts.select("window_end", "word"), ["window_end", "word"], "left_semi")
+            counts = counts.unionByName(known).groupBy("window_end", "word").agg(F.sum("n").alias("n"))
+        table.merge(batch_id, upserts=counts)
 
-    return _start(counts, checkpoint, sink, "update", available_now)
+    return _start(messages, checkpoint, sink, "append", available_now)
 
 
 def user_pv_windows_stream(lines: DataFrame, table: KeyedTable, quarantine: str, checkpoint: str,
