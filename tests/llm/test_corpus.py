@@ -142,9 +142,8 @@ def test_links_within_a_crowd(spark):
     want = [root(k) for k in range(len(texts))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
-    joined = [k for k, x in enumerate(want) if x != k]
-    assert sum(got[k] == want[k] for k in joined) >= 0.9 * len(joined) > 100
-    assert all(want[got[k]] == want[k] for k in got)
+    assert sum(x != k for k, x in enumerate(want)) > 100
+    assert [got[k] for k in range(len(texts))] == want
 
 
 def test_leaks_within_the_edit_budget(spark):

@@ -9,7 +9,8 @@ filled, so most runs cost one hash.
 Texts that agree in a whole band of registers are compared by the Jaccard similarity of their runs.
 Equal texts count as one throughout, and in each of the first steps a text is only compared with one
 pivot of its band. Where that leaves texts of a band in different classes, those outside the largest class are
-compared with those of its texts that they share most bands with. So a large group of copies never costs all its pairs.
+compared with those of its texts that they share most bands with. So a large group of copies never costs all its pairs. Of what is
+still apart then, all texts that can be similar are compared, found by their rarest runs.
 """
 
 from __future__ import annotations
@@ -175,13 +176,14 @@ def closest_outside(placed: DataFrame, step: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
-                    exhaustive: bool = False) -> DataFrame:
+                    exhaustive: bool = True) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``class_id`` (the smallest key of its class) and ``class_size`` in rows.
 
     Rows are of one class if links of at least ``similarity`` connect them. Case and punctuation
     do not count. A text of fewer than five words is a single run. Texts without words are
-    alone in their class, whose id is their own key. In a crowd of texts just short of similar, a few links may
-    be missed; ``exhaustive`` finds those too, at a cost that grows with the square of such a crowd.
+    alone in their class, whose id is their own key. In a crowd of texts just short of similar, comparing each with its closest
+    ones only would miss a few links; a last step meets all that can be similar, at a cost that grows with the square
+    of such a crowd. Without ``exhaustive`` it is left out.
     """
     rows = stored(sketches(docs, key, text))
     bands = rows.where("words is not null").groupBy("words").agg(F.first("bands").alias("bands")).select(
