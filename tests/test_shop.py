@@ -1,7 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tideline.operators import windows
 from tideline.plans import shop
 from tideline.testing.oracle import compare
 
@@ -77,3 +79,15 @@ def test_hot_items_approx_ranks_a_window_of_equally_rare_items(spark, tables):
 def test_page_view_time_with_line_end_is_rejected(spark, tables):
     folder = tables({"pv_lines": [(0, "u 1 2 pv 1793577600"), (1, "u 1 2 pv 1793577600\r")]})
     assert {r.line_no: r.ok for r in shop.pv_line_ingest(spark, folder).collect()} == {0: True, 1: False}
+
+
+def test_sliding_windows_are_filled_after_the_shuffle(spark, sf0001):
+    plan = shop.item_sliding_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_windows_that_do_not_slide_by_a_part_of_their_size(spark):
+    times = spark.range(500).select(F.timestamp_seconds(F.col("id") * 37).alias("at"), (F.col("id") % 3).alias("item"))
+    got = windows.window_counts(times, "at", ["item"], "10 minutes", "4 minutes")
+    want = times.groupBy(F.window("at", "10 minutes", "4 minutes").alias("w"), "item").agg(F.count("*").alias("n"))
+    assert sorted(got.collect()) == sorted(want.select("w.start", "w.end", "item", "n").collect())
