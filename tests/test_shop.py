@@ -1,9 +1,10 @@
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.operators import windows
+from tideline.operators import approx, windows
 from tideline.plans import shop
 from tideline.testing.oracle import compare
 
@@ -91,3 +92,18 @@ def test_windows_that_do_not_slide_by_a_part_of_their_size(spark):
     got = windows.window_counts(times, "at", ["item"], "10 minutes", "4 minutes")
     want = times.groupBy(F.window("at", "10 minutes", "4 minutes").alias("w"), "item").agg(F.count("*").alias("n"))
     assert sorted(got.collect()) == sorted(want.select("w.start", "w.end", "item", "n").collect())
+
+
+def test_summaries_hold_one_block_at_a_time(monkeypatch):
+    monkeypatch.setattr(approx, "BLOCK", 100)
+    taken = []
+
+    def batches():
+        for k in range(10):
+            taken.append(k)
+            yield pd.DataFrame({"t": 7, "item": range(60 * k, 60 * k + 60)})
+
+    found = approx._partial_summaries(5, 300)(batches())
+    first = next(found)
+    assert len(taken) == 2 and len(first) == 5
+    assert sum(x["cnt"].sum() + x["slack"].sum() for x in [first, *found]) == 5

@@ -1,58 +1,69 @@
 """Frequent items of sliding windows from bounded, mergeable summaries.
 
-Each map task counts its own rows exactly, then keeps per window only the
-``k`` largest counts, each lowered by the (k+1)-th largest (a Misra-Gries
+Each map task counts its rows a block at a time, in panes that lie wholly inside or
+outside of every window. Of a block it keeps per pane only the ``k`` largest counts,
+each lowered by the (k+1)-th largest (a Misra-Gries
 summary). Items lowered to 0 stay, so a window of equally rare items has a
 top as well. Summaries merge by adding counts and pruning again, and the
 lowering applied on the way is carried as ``slack``. The true count of every
 item lies in [estimate, estimate + slack], and slack <= N / (k + 1) for a
-window of N rows. Only ``k`` entries per window and task cross the shuffle,
-however large the catalogue.
+window of N rows. Only ``k`` entries per pane and block cross the shuffle,
+and a task holds no more than one block, however large the catalogue.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideline.operators.windows import sums_of_panes
+
+#: So many counts a task holds at once.
+BLOCK = 1 << 19
+
 _PARTIAL = T.StructType([
-    T.StructField("window_end_s", T.LongType()),
+    T.StructField("pane", T.LongType()),
     T.StructField("item", T.LongType()),
     T.StructField("cnt", T.LongType()),
     T.StructField("slack", T.LongType()),
-    T.StructField("rows", T.LongType()),
 ])
 
 
-def _partial_summaries(k: int, size_s: int, slide_s: int):
-    spans = size_s // slide_s
-
-    def run(batches):
-        # Batches are counted one by one: what is held are counts, not rows.
-        counts = [pd.DataFrame({"pane": b["t"].to_numpy() // slide_s, "item": b["item"].to_numpy()})
-                  .groupby(["pane", "item"], sort=False).size().rename("c").reset_index() for b in batches if len(b)]
-        if not counts:
-            return
-        local = pd.concat(counts).groupby(["pane", "item"], sort=False)["c"].sum().reset_index()
-        ends = np.repeat(local["pane"].to_numpy(), spans) + np.tile(np.arange(1, spans + 1), len(local))
-        per_window = (pd.DataFrame({"we": ends * slide_s,
-                                    "item": np.repeat(local["item"].to_numpy(), spans),
-                                    "c": np.repeat(local["c"].to_numpy(), spans)})
-                      .groupby(["we", "item"], sort=False)["c"].sum().reset_index())
-        per_window = per_window.sort_values(["we", "c"], ascending=[True, False], kind="stable")
-        per_window["r"] = per_window.groupby("we").cumcount()
-        totals = per_window.groupby("we")["c"].sum()
-        cut = per_window[per_window["r"] == k].set_index("we")["c"]
-        dec = cut.reindex(totals.index).fillna(0).astype("int64")
-        kept = per_window[per_window["r"] < k].copy()
-        kept["c"] = kept["c"] - dec.reindex(kept["we"]).to_numpy()
-        yield pd.DataFrame({"window_end_s": kept["we"].astype("int64"), "item": kept["item"].astype("int64"),
-                            "cnt": kept["c"].astype("int64"), "slack": 0, "rows": 0})
-        yield pd.DataFrame({"window_end_s": totals.index.astype("int64"), "item": None,
-                            "cnt": 0, "slack": dec.to_numpy(), "rows": totals.to_numpy().astype("int64")})
+def _counted(counts: list[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(counts).groupby(["pane", "item"], sort=False)["cnt"].sum().reset_index()
+
+
+def _summary(counts: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` largest counts of each pane, and a row without an item for what they were lowered by."""
+    counts = counts.sort_values(["pane", "cnt"], ascending=[True, False], kind="stable")
+    place = counts.groupby("pane").cumcount()
+    cut = counts[place == k].set_index("pane")["cnt"]
+    kept = counts[place < k]
+    yield kept.assign(cnt=kept["cnt"] - kept["pane"].map(cut).fillna(0).astype("int64"), slack=0)
+    yield pd.DataFrame({"pane": counts["pane"].unique(), "item": None, "cnt": 0}).assign(
+        slack=lambda x: x["pane"].map(cut).fillna(0).astype("int64"))
+
+
+def _partial_summaries(k: int, pane_s: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            counts = pd.DataFrame({"pane": batch["t"] // pane_s * pane_s, "item": batch["item"], "cnt": 1})
+            held.append(_counted([counts]))
+            size += len(held[-1])
+            if size >= BLOCK:
+                held = [_counted(held)]
+                size = len(held[0])
+                if size >= BLOCK // 2:
+                    yield from _summary(held[0], k)
+                    held, size = [], 0
+        if size:
+            yield from _summary(_counted(held), k)
 
     return run
 
@@ -63,11 +74,14 @@ def sliding_top_items(df: DataFrame, ts: str, item: str, size_s: int, slide_s: i
     Output: ``window_end``, ``rank``, ``item_id``, ``view_count`` (an upper bound of the true count).
     """
     rows = df.select(F.unix_seconds(F.col(ts)).alias("t"), F.col(item).cast("long").alias("item"))
-    partial = rows.mapInPandas(_partial_summaries(k, size_s, slide_s), _PARTIAL)
-    items = (partial.where(F.col("item").isNotNull())
-             .groupBy("window_end_s", "item").agg(F.sum("cnt").alias("cnt")))
-    meta = (partial.where(F.col("item").isNull())
-            .groupBy("window_end_s").agg(F.sum("slack").alias("slack"), F.sum("rows").alias("rows")))
+    partial = rows.mapInPandas(_partial_summaries(k, math.gcd(size_s, slide_s)), _PARTIAL)
+
+    def in_windows(keys: list[str], value: str) -> DataFrame:
+        panes = partial.where(F.col("item").isNotNull() if keys else F.col("item").isNull()).groupBy("pane", *keys).agg(F.sum(value).alias(value))
+        summed = sums_of_panes(panes.withColumn("pane", F.timestamp_seconds("pane")), "pane", keys, [value], f"{size_s} seconds", f"{slide_s} seconds")
+        return summed.select(F.unix_seconds("window_end").alias("window_end_s"), *keys, value)
+
+    items, meta = in_windows(["item"], "cnt"), in_windows([], "slack")
     w = Window.partitionBy("window_end_s").orderBy(F.col("cnt").desc(), F.col("item"))
     ranked = items.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
     cut = ranked.where(F.col("_r") == k + 1).select("window_end_s", F.col("cnt").alias("_cut"))
