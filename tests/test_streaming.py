@@ -206,3 +206,14 @@ def test_corrections_count_the_late_event(spark, tables):
     got = {(r.action, r.order_id, r.status, r.big_msg_offset, r.small_msg_offset) for r in streams.order_match_corrections(spark, folder).collect()}
     order = orders.order_match_eager(spark, folder).where("big_msg_offset = 1 and status = 'matched'").first().order_id
     assert got == {("remove", order, "big_timeout", 1, None), ("add", order, "matched", 1, 4)}
+
+
+def test_payees_share_their_state_in_groups(spark, tables, tmp_path, monkeypatch):
+    # Made-up payments of many payees. With one call for each payee there would be as many state rows as payees.
+    monkeypatch.setattr(chunks, "GROUPS", 4)
+    at = [datetime(2026, 11, 3, 10, 0, k, tzinfo=UTC) for k in range(5)]
+    folder = tables({"payments": [(10 * p + k, at[k], p, None, Decimal(f"{100 + k}.50"), "CSH", at[k]) for p in range(40) for k in range(5)]})
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.run_to_end(query := chunks.payee_alerts(read_table_stream(spark, folder, "payments"), out, ck))
+    assert rows(spark.read.parquet(out)) == rows(payments.threshold_alerts(spark, folder))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4

@@ -10,7 +10,6 @@ micro-batch's rows of a key are sorted by the feed's arrival order first.
 from __future__ import annotations
 
 from collections.abc import Callable
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tideline.operators import changelog
 from tideline.plans import loans, orders, sales, shop, texts
 from tideline.sources.keyed import KeyedTable
+from tideline.streaming import chunks
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -81,11 +81,6 @@ def user_pv_windows_stream(lines: DataFrame, table: KeyedTable, quarantine: str,
 
 # -- keyed state in arrival order ------------------------------------------------------------------
 
-_CHUNK_STATE = T.StructType([
-    T.StructField("chunk", T.LongType()),
-    T.StructField("cents", T.ArrayType(T.LongType())),
-    T.StructField("tids", T.ArrayType(T.LongType())),
-])
 _CHUNK_OUT = T.StructType([
     T.StructField("payee_id", T.LongType()),
     T.StructField("chunk", T.LongType()),
@@ -94,40 +89,10 @@ _CHUNK_OUT = T.StructType([
 ])
 
 
-def _threshold_state_fn(n: int):
-    def fn(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["ingestion_time", "transaction_id", "event_time", "cents"], kind="stable")
-        if state.exists:
-            chunk, cents, tids = state.get
-            cents, tids = list(cents), list(tids)
-        else:
-            chunk, cents, tids = 0, [], []
-        out = []
-        for c, t in zip(pdf["cents"].tolist(), pdf["transaction_id"].tolist()):
-            cents.append(int(c))
-            tids.append(int(t))
-            if len(cents) == n:
-                out.append((key[0], chunk, [Decimal(x) / 100 for x in cents], tids))
-                chunk, cents, tids = chunk + 1, [], []
-        state.update((chunk, cents, tids))
-        if out:
-            yield pd.DataFrame(out, columns=["payee_id", "chunk", "amounts", "transaction_ids"])
-
-    return fn
-
-
 def threshold_alerts_stream(payments: DataFrame, out_path: str, checkpoint: str, threshold: str = "100.00",
                             n: int = 3, available_now: bool = True) -> StreamingQuery:
     """Per payee, every ``n``-th payment of at least ``threshold`` alerts; partial chunks stay in state."""
-    big = (payments.where(F.col("payment_amount") >= F.lit(threshold).cast("decimal(18,2)"))
-           .select("payee_id", "transaction_id", "ingestion_time", "event_time",
-                   (F.col("payment_amount") * 100).cast("long").alias("cents")))
-    alerts = big.groupBy("payee_id").applyInPandasWithState(
-        _threshold_state_fn(n), _CHUNK_OUT, _CHUNK_STATE, "append", GroupStateTimeout.NoTimeout)
-    w = (alerts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-         .outputMode("append"))
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+    return chunks.payee_alerts(payments, out_path, checkpoint, threshold, n, available_now)
 
 
 _RUN_STATE = T.StructType([
