@@ -98,3 +98,13 @@ def test_order_numbers_and_times_out_of_range(spark, tables):
         0: True, 1: False, 2: False, 3: True, 4: True}
     times = {r.msg_offset: r.ok for r in O.order_time_ingest(spark, folder).collect()}
     assert (times[3], times[4]) == (False, True)
+
+
+def test_self_update_parses_messages_once(spark, tables, monkeypatch):
+    # Order messages and a city made up for the test.
+    calls, parse = [], O.parse_order_messages
+    monkeypatch.setattr(O, "parse_order_messages", lambda feed: calls.append(1) or parse(feed))
+    folder = tables({"order_feed": [msg(0, "orders", "a", 1000), msg(1, "orders", "b", 1000, cityId=99), msg(2, "orders", "a", 2000, cityId=99, goodsId=5)],
+                     "cities": [(1, "Kabul", "AFG", "Kabol", 1780000)]})
+    got = [tuple(r) for r in O.order_detail_self_update(spark, folder).collect()]
+    assert got == [("a", 99, "100", 1, "UserId:1", 10, 2000)] and len(calls) == 1
