@@ -213,3 +213,27 @@ def test_sums_beyond_64_bits_are_exact(spark, tables):
     assert sorted(r.sum_amount for r in got) == [big * k for k in range(1, 41)] and {r.avg_amount for r in got} == {big}
     sums = sorted(r.triggering_value for r in R.rule_alerts(spark, folder).where("rule_id = 1").collect())
     assert sums == [big * k for k in range(1, 41)]
+
+
+def test_evaluations_are_stored_without_what_only_alerts_show(spark, tables, tmp_path):
+    # Made-up payments and rules; the second rule is paused and never active again.
+    at = [T0 + dt.timedelta(seconds=k) for k in range(4)]
+    folder = tables({"payments": [(k, at[k], 7, 8, Decimal("60.00"), "CSH", at[k]) for k in range(4)],
+                     "rule_feed": feed(["1,(active),(payee_id),(),(payment_amount),(sum),(>),(100),(20)",
+                                        "2,(pause),(payee_id),(),(payment_amount),(sum),(>),(100),(20)"])})
+    R.run_rules_engine(spark, folder, str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out/audit")).orderBy("transaction_id").collect()
+    assert [(r.violated, r.event_time is None, r.payment_amount) for r in stored] == [
+        (False, True, None), *[(True, False, Decimal("60.00"))] * 3]
+    spans = R._written_spans(spark, R.rule_commands(spark, folder))
+    assert {(r.rule_id, r.seen) for r in spans.collect()} == {(1, True), (2, False)}
+
+
+def test_payments_of_a_pause_count_once_the_rule_is_active_again(spark, tables):
+    # Made-up payments, one each while the rule is active, paused, active again and paused for good.
+    at = [T0 + dt.timedelta(seconds=10 * k) for k in range(4)]
+    line = "1,({}),(payee_id),(),(payment_amount),(sum),(>),(100),(20)"
+    folder = tables({"payments": [(k, at[k], 7, 8, Decimal("60.00"), "CSH", at[k] + dt.timedelta(seconds=1)) for k in range(4)],
+                     "rule_feed": [(k + 1, at[k], line.format(state)) for k, state in enumerate(["active", "pause", "active", "pause"])]})
+    got = R.rule_evaluation_audit(spark, folder).collect()
+    assert sorted((r.transaction_id, r.triggering_value) for r in got) == [(0, 60), (2, 180)]
