@@ -237,3 +237,15 @@ def test_payments_of_a_pause_count_once_the_rule_is_active_again(spark, tables):
                      "rule_feed": [(k + 1, at[k], line.format(state)) for k, state in enumerate(["active", "pause", "active", "pause"])]})
     got = R.rule_evaluation_audit(spark, folder).collect()
     assert sorted((r.transaction_id, r.triggering_value) for r in got) == [(0, 60), (2, 180)]
+
+
+def test_rules_evaluated_in_turns_give_the_same_rows(spark, sf0001, tmp_path, monkeypatch):
+    want = sorted(map(repr, R.run_rules_engine(spark, sf0001, str(tmp_path / "at-once")).collect()))
+    monkeypatch.setattr(R, "PAYMENTS_A_TURN", 1000)
+    alerts = R.run_rules_engine(spark, sf0001, str(tmp_path / "out"))
+    assert want and sorted(map(repr, alerts.collect())) == want
+    assert spark.read.text(str(tmp_path / "out/alerts")).count() == len(want)
+    assert spark.read.parquet(str(tmp_path / "out/audit")).count() == spark.read.parquet(str(tmp_path / "at-once/audit")).count()
+    # Files of one write share a name after the number of their task.
+    writes = {f.name.split("-", 2)[2].rsplit("-c", 1)[0] for f in (tmp_path / "out/audit").glob("part-*")}
+    assert len(writes) > 1
