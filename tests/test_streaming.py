@@ -217,3 +217,25 @@ def test_payees_share_their_state_in_groups(spark, tables, tmp_path, monkeypatch
     jobs.run_to_end(query := chunks.payee_alerts(read_table_stream(spark, folder, "payments"), out, ck))
     assert rows(spark.read.parquet(out)) == rows(payments.threshold_alerts(spark, folder))
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+
+
+def test_live_rules_evaluated_in_turns_write_every_output(spark, tables, tmp_path, monkeypatch):
+    from tideline.plans import rules
+
+    # Made-up payments and rules, one of which forgets what it counted.
+    monkeypatch.setattr(rules, "PAYMENTS_A_TURN", 2)
+    at = [datetime(2026, 11, 3, 10, 0, k, tzinfo=UTC) for k in range(6)]
+    folder = tables({
+        "payments": [(k, at[k], 7, 8, Decimal("60.00"), "CSH", at[k]) for k in range(1, 6)],
+        "rule_feed": [(1, at[0], "1,(active),(payee_id),(),(payment_amount),(sum),(>),(100),(20)"),
+                      (2, at[0], "2,(active),(payee_id),(),(COUNT_WITH_RESET_FLINK),(sum),(>=),(2),(20)"),
+                      (3, at[0], "3,(active),(),(),(payment_amount),(max),(>),(100),(20)")]})
+    out = str(tmp_path / "out")
+    rules_engine.run_engine(read_table_stream(spark, folder, "payments"), read_table_stream(spark, folder, "rule_feed"), out, str(tmp_path / "ck"))
+    assert rows(spark.read.parquet(f"{out}/audit").drop("batch")) == rows(rules.rule_evaluation_audit(spark, folder))
+    alerts = spark.read.parquet(f"{out}/alerts").drop("batch")
+    assert rows(alerts) == rows(rules.rule_alerts(spark, folder)) and alerts.count() == 6
+    assert spark.read.text(f"{out}/messages").count() == 6
+    assert spark.read.parquet(f"{out}/resets").count() == 2
+    # The working table holds the last turn only.
+    assert spark.read.parquet(f"{out}/evaluated").select("rule_id").distinct().count() == 1
