@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import models
 from tideline.operators import trailing
@@ -249,3 +250,25 @@ def test_rules_evaluated_in_turns_give_the_same_rows(spark, sf0001, tmp_path, mo
     # Files of one write share a name after the number of their task.
     writes = {f.name.split("-", 2)[2].rsplit("-c", 1)[0] for f in (tmp_path / "out/audit").glob("part-*")}
     assert len(writes) > 1
+
+
+def test_rows_that_no_later_frame_reaches_are_forgotten(spark, tables, monkeypatch):
+    # Made-up payments, one every ten minutes but for a late one, so that none of them ever alerts.
+    sizes = []
+    within = trailing.Arrived.within
+    monkeypatch.setattr(trailing.Arrived, "within", lambda self, lo, hi: sizes.append(len(self.all_e)) or within(self, lo, hi))
+    minutes = [*range(0, 3000, 10), 2000, *range(3000, 6000, 10)]
+    rows = [{"k": 7, "_e": m * 60_000_000, "_ing": i, "_tid": i, "_v": None if i % 5 == 0 else i, "_query": True, "_w": 1_800_000_000, "_agg": "SUM",
+             "_count_field": True, "_op": "GREATER", "_limit": "9", "_reset": True} for i, m in enumerate(minutes)]
+    taken = {}
+    monkeypatch.setattr(trailing, "_over_sorted", lambda df, keys, order, run, schema, **more: taken.update(run=run, **more) or df.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    df = spark.createDataFrame(rows, "k long, _e long, _ing long, _tid long, _v long, _query boolean, _w long, _agg string, _count_field boolean, "
+                                     "_op string, _limit string, _reset boolean")
+    trailing.sequential_frames(df, ["k"], ["k"], "_w", ["_ing", "_tid"])
+    least = np.minimum.accumulate([r["_e"] - r["_w"] for r in reversed(rows)])[::-1]
+    table = pa.Table.from_pylist(rows).append_column("_least", pa.array(least))
+    (_, _, added), = taken["run"](iter([table]))
+    seen = [(r["_e"], sum(r["_e"] - r["_w"] <= x["_e"] <= r["_e"] for x in rows[:i + 1])) for i, r in enumerate(rows)]
+    assert added["frame_rows"].to_pylist() == [n for _, n in seen]
+    assert max(sizes[310:]) < 220 and sizes[-1] < 12
