@@ -272,3 +272,15 @@ def test_rows_that_no_later_frame_reaches_are_forgotten(spark, tables, monkeypat
     seen = [(r["_e"], sum(r["_e"] - r["_w"] <= x["_e"] <= r["_e"] for x in rows[:i + 1])) for i, r in enumerate(rows)]
     assert added["frame_rows"].to_pylist() == [n for _, n in seen]
     assert max(sizes[310:]) < 220 and sizes[-1] < 12
+
+
+def test_daily_alerts_count_each_key_once_over_all_turns(spark, tables, monkeypatch):
+    # Made-up payments of two payees; all state is cleared halfway, so that alerts of one day come from different turns.
+    monkeypatch.setattr(R, "PAYMENTS_A_TURN", 1)
+    at = [T0 + dt.timedelta(seconds=10 * k) for k in range(6)]
+    folder = tables({"payments": [(k, at[k], 7 + k % 2, 8, Decimal("60.00"), "CSH", at[k]) for k in range(6)],
+                     "rule_feed": [(1, at[0], "1,(active),(payee_id),(),(payment_amount),(max),(>),(50),(20)"),
+                                   (2, at[3], '{"ruleState":"CONTROL","controlType":"CLEAR_STATE_ALL"}')]})
+    spans = R._written_spans(spark, R.rule_commands(spark, folder))
+    assert len(list(R.turns(R.read_table(spark, folder, "payments"), spans))) == 2
+    assert [tuple(r) for r in R.alerts_by_rule_daily(spark, folder).collect()] == [("2026-11-02", 1, 6, 2, Decimal("360.00"))]
